@@ -39,9 +39,12 @@ TABLE_COLUMNS = ("start_block", "txid", "occurrences", "resolved_inputs", "fundi
                  "value_range", "has_op_return_text", "has_op_return_hex", "has_stealth_script")
 
 
-def transaction_features(ledger: Ledger, grid: PeriodGrid, include_input_rows: bool = False) -> DataFrame:
-    """Feature frame keyed by (start_block, txid); see the module docstring."""
-    periods = tx_periods(ledger, grid)
+def attach_features(periods: DataFrame, ledger: Ledger, include_input_rows: bool = False) -> DataFrame:
+    """Add the per-txid input and output aggregates to any frame keyed by txid.
+
+    ``periods`` normally holds one row per (start_block, txid); extra key columns
+    (such as a period length) pass through unchanged.
+    """
     inputs = input_features(resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",)))
     outputs = output_features(ledger.tx_out)
     feats = periods.join(inputs, "txid", "left").join(outputs, "txid", "left")
@@ -54,6 +57,11 @@ def transaction_features(ledger: Ledger, grid: PeriodGrid, include_input_rows: b
     return feats.withColumns(fills)
 
 
+def transaction_features(ledger: Ledger, grid: PeriodGrid, include_input_rows: bool = False) -> DataFrame:
+    """Feature frame keyed by (start_block, txid); see the module docstring."""
+    return attach_features(tx_periods(ledger, grid), ledger, include_input_rows)
+
+
 def tx_features_table(features: DataFrame) -> DataFrame:
     """The stored columns of the feature table."""
     return features.select(*TABLE_COLUMNS)

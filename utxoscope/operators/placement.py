@@ -72,6 +72,26 @@ def tx_periods(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
             .select("start_block", "end_block", "txid", "occurrences"))
 
 
+def tx_periods_multi(ledger: Ledger, grid: PeriodGrid, lengths: list[int]) -> DataFrame:
+    """Like ``tx_periods`` for several period lengths at once, keyed by period_length too.
+
+    The blocks join and the shuffle by txid run once for all lengths.
+    """
+    for length in lengths:
+        grid.with_length(length)  # validates the length
+    placed = placements(ledger, grid).select("txid", "height")
+    starts = F.array(*[F.struct(F.lit(int(length)).cast("bigint").alias("period_length"),
+                                grid.with_length(length).start(F.col("height")).alias("start_block"))
+                       for length in lengths])
+    return (placed.select("txid", F.explode(starts).alias("_p"))
+            .select("txid", "_p.period_length", "_p.start_block")
+            .repartition("txid")
+            .groupBy("txid", "period_length", "start_block")
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .withColumn("end_block", F.least(F.col("start_block") + F.col("period_length") - 1,
+                                             F.lit(grid.hi)).cast("bigint")))
+
+
 def period_stats_from_counts(totals: DataFrame, grid: PeriodGrid) -> DataFrame:
     """Period statistics from (start_block, total_transactions)."""
     blocks = grid.blocks_in(F.col("start_block"))

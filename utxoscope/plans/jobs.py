@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from utxoscope.functions.periods import DEFAULT_PERIOD_LENGTH
 from utxoscope.operators import detectors as det
 from utxoscope.operators import placement, series, spends, study
+from utxoscope.functions.stats import weighted_variation
 from utxoscope.operators.features import transaction_features, tx_features_table
-from utxoscope.operators.outputs import op_return_outputs, output_features, stealth_outputs
+from utxoscope.operators import outputs as output_ops
 from utxoscope.sources.ledger import Ledger, read_ledger
 
 
@@ -71,9 +72,9 @@ def input_features(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spends.input_features(spends.resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",)))
 
 
-def output_features_job(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def output_features(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Per txid: output rows, distinct addresses, mean, population deviation and range of values."""
-    return output_features(_ledger(spark, ledger_dir).tx_out).select(
+    return output_ops.output_features(_ledger(spark, ledger_dir).tx_out).select(
         "txid", "output_count", "output_addresses", "value_mean", "value_stddev_pop", "value_range")
 
 
@@ -81,11 +82,10 @@ def value_variation(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Per txid with resolved inputs and outputs: the input-weighted coefficient of variation."""
     ledger = _ledger(spark, ledger_dir)
     ins = spends.input_features(spends.resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",)))
-    outs = output_features(ledger.tx_out)
+    outs = output_ops.output_features(ledger.tx_out)
     joined = ins.join(outs, "txid", "inner").filter(F.col("output_count") > 0)
-    from utxoscope.functions.stats import weighted_variation
     return joined.select(
-        "txid", F.col("resolved_inputs").alias("k"), F.col("valued_outputs").alias("n"),
+        "txid", F.col("resolved_inputs").alias("k"), F.col("output_count").alias("n"),
         weighted_variation(F.col("value_stddev_pop"), F.col("value_mean"),
                            F.col("resolved_inputs") * F.col("valued_outputs")).alias("variation"))
 
@@ -104,14 +104,14 @@ def tx_features(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return tx_features_table(transaction_features(ledger, placement.grid_for(ledger)))
 
 
-def op_return_outputs_job(spark: SparkSession, ledger_dir: str, mode: str = "text") -> DataFrame:
+def op_return_outputs(spark: SparkSession, ledger_dir: str, mode: str = "text") -> DataFrame:
     """Data-carrier outputs: OP_RETURN text (default) or, in hex mode, scripts starting 6a."""
-    return op_return_outputs(_ledger(spark, ledger_dir).tx_out, mode)
+    return output_ops.op_return_outputs(_ledger(spark, ledger_dir).tx_out, mode)
 
 
-def stealth_outputs_job(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def stealth_outputs(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Outputs whose script has the stealth-marker shape."""
-    return stealth_outputs(_ledger(spark, ledger_dir).tx_out)
+    return output_ops.stealth_outputs(_ledger(spark, ledger_dir).tx_out)
 
 
 def spend_edges(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def coinswap_candidates(spark: SparkSession, ledger_dir: str) -> DataFrame:
     ledger = _ledger(spark, ledger_dir)
     grid = placement.grid_for(ledger)
     periods = placement.tx_periods(ledger, grid).select("start_block", "txid")
-    carriers = op_return_outputs(ledger.tx_out, "text").select("txid")
+    carriers = output_ops.op_return_outputs(ledger.tx_out, "text").select("txid")
     return periods.join(carriers, "txid", "left_anti").select("start_block", "txid")
 
 
@@ -241,3 +241,150 @@ def study_detector_names() -> tuple[str, ...]:
 
 def period_length_default() -> int:
     return DEFAULT_PERIOD_LENGTH
+
+
+# ---- multisig, diagnostics and reports -------------------------------------------------
+
+def multisig_2of2(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Outpoints recognised as bare 2-of-2 multisig, by locking or unlocking script."""
+    from utxoscope.operators.multisig import multisig_outpoints
+    ledger = _ledger(spark, ledger_dir)
+    return multisig_outpoints(ledger.tx_out, ledger.tx_in)
+
+
+def multisig_series(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Transactions creating a 2-of-2 multisig output per period, normalised by volume."""
+    from utxoscope.operators.custom import custom_detector
+    from utxoscope.operators.multisig import multisig_outpoints
+    ledger = _ledger(spark, ledger_dir)
+    txids = multisig_outpoints(ledger.tx_out, ledger.tx_in).select("txid")
+    return custom_detector(ledger, "multisig_2of2", txids).drop("detector")
+
+
+def unresolved_inputs_by_period(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per period: inputs of placed transactions, coinbase inputs and other unresolved inputs."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.unresolved_inputs_by_period(ledger, placement.grid_for(ledger))
+
+
+def orphan_transactions(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Transactions naming a block absent from the blocks table."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.orphan_transactions(ledger, placement.grid_for(ledger))
+
+
+def repeated_txids(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Txids placed in more than one block, with their heights and periods."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.repeated_txids(ledger, placement.grid_for(ledger))
+
+
+def competing_blocks(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Heights held by more than one block, with each block's transaction count."""
+    from utxoscope.operators import diagnostics
+    return diagnostics.competing_blocks(_ledger(spark, ledger_dir))
+
+
+def empty_periods(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Grid periods without placed transactions, which vanish from every series."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.empty_periods(spark, ledger, placement.grid_for(ledger))
+
+
+def stealth_script_census(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per period: placed outputs in each near-stealth script shape."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.stealth_script_census(ledger, placement.grid_for(ledger))
+
+
+def period_output_value(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per period: total output value of placed transactions, per block and per transaction."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.period_output_value(ledger, placement.grid_for(ledger))
+
+
+# ---- time axis and events --------------------------------------------------------------
+
+def dated_series(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Study rows with the UTC clock span of each period."""
+    from utxoscope.operators import events
+    ledger = _ledger(spark, ledger_dir)
+    grid = placement.grid_for(ledger)
+    return events.dated_series(study.adoption_study(ledger, grid=grid), ledger.blocks, grid)
+
+
+def _annotated(ledger: Ledger, grid) -> DataFrame:
+    from utxoscope.operators import events
+    if ledger.events is None:
+        raise ValueError("the ledger folder holds no chain_events table")
+    stats = placement.period_stats(ledger, grid=grid).select("start_block")
+    periods = stats.join(events.period_times(ledger.blocks, grid), "start_block", "inner")
+    return events.annotate_events(ledger.events, periods)
+
+
+def annotate_events(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Each dated outside event attached to the period it falls in."""
+    ledger = _ledger(spark, ledger_dir)
+    return _annotated(ledger, placement.grid_for(ledger))
+
+
+def event_impact(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Pooled match ratio in the four periods before each event and from its period on."""
+    from utxoscope.operators import events
+    ledger = _ledger(spark, ledger_dir)
+    grid = placement.grid_for(ledger)
+    return events.event_impact(_annotated(ledger, grid), study.adoption_study(ledger, grid=grid))
+
+
+def adoption_peaks(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per detector, the three periods of highest normalised ratio."""
+    from utxoscope.operators import events
+    return events.adoption_peaks(adoption_study(spark, ledger_dir))
+
+
+# ---- sweeps ------------------------------------------------------------------------------
+
+def period_length_sweep(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Period statistics and the four detector counts at period lengths 144, 1008 and 2016."""
+    from utxoscope.operators import sweeps
+    ledger = _ledger(spark, ledger_dir)
+    return sweeps.period_length_sweep(ledger, placement.grid_for(ledger))
+
+
+def variation_threshold_sweep(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """CoinSwap and CoinShuffle match totals over a grid of variation thresholds."""
+    from utxoscope.operators import sweeps
+    ledger = _ledger(spark, ledger_dir)
+    return sweeps.variation_threshold_sweep(transaction_features(ledger, placement.grid_for(ledger)))
+
+
+def coinjoin_size_sweep(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """CoinJoin match totals as the minimum number of output addresses varies."""
+    from utxoscope.operators import sweeps
+    ledger = _ledger(spark, ledger_dir)
+    return sweeps.coinjoin_size_sweep(transaction_features(ledger, placement.grid_for(ledger)))
+
+
+# ---- caller-supplied rules ----------------------------------------------------------------
+
+def custom_detector(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Example caller rule: transactions with at least 10 outputs, all of equal value.
+
+    Shows a predicate over the feature frame going through the standard series.
+    """
+    from utxoscope.operators.custom import custom_detector as run
+    rule = (F.col("output_count") >= 10) & (F.col("value_range") == 0)
+    return run(_ledger(spark, ledger_dir), "equal_value_fanout", rule)
+
+
+def custom_period_metric(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Example caller metric: total output value of each period's distinct transactions."""
+    from utxoscope.operators.custom import custom_period_metric as run
+    ledger = _ledger(spark, ledger_dir)
+    return run(ledger, "output_value", ledger.tx_out, F.sum("value"))
