@@ -388,3 +388,27 @@ def custom_period_metric(spark: SparkSession, ledger_dir: str) -> DataFrame:
     from utxoscope.operators.custom import custom_period_metric as run
     ledger = _ledger(spark, ledger_dir)
     return run(ledger, "output_value", ledger.tx_out, F.sum("value"))
+
+
+# ---- ingest and merge -------------------------------------------------------------------
+
+def ledger_ingest(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per table: rows read, distinct valid rows kept and invalid rows rejected."""
+    from utxoscope.sources.ingest import ledger_ingest_counts
+    return ledger_ingest_counts(spark, ledger_dir)
+
+
+# ---- approximate variants -----------------------------------------------------------------
+
+def period_stats_approx(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Period statistics with sketch-based distinct transaction counts."""
+    from utxoscope.operators import approx
+    ledger = _ledger(spark, ledger_dir)
+    return approx.period_stats_approx(ledger, placement.grid_for(ledger))
+
+
+def adoption_approx(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The four study series with sketch-based counts."""
+    from utxoscope.operators import approx
+    ledger = _ledger(spark, ledger_dir)
+    return approx.adoption_approx(ledger, placement.grid_for(ledger))
