@@ -412,3 +412,10 @@ def adoption_approx(spark: SparkSession, ledger_dir: str) -> DataFrame:
     from utxoscope.operators import approx
     ledger = _ledger(spark, ledger_dir)
     return approx.adoption_approx(ledger, placement.grid_for(ledger))
+
+
+def detector_tuning(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Successive stealth rules (any carrier, 6a26 prefix, exact marker shapes) compared round by round."""
+    from utxoscope.operators.tuning import stealth_rounds, tuning_rounds
+    ledger = _ledger(spark, ledger_dir)
+    return tuning_rounds(transaction_features(ledger, placement.grid_for(ledger)), stealth_rounds())
