@@ -20,8 +20,8 @@ from utxoscope.operators import outputs as output_ops
 from utxoscope.sources.ledger import Ledger, read_ledger
 
 
-def _ledger(spark: SparkSession, ledger_dir: str) -> Ledger:
-    return read_ledger(spark, ledger_dir)
+def _ledger(spark: SparkSession, ledger_dir: str, events: bool = False) -> Ledger:
+    return read_ledger(spark, ledger_dir, with_events=events)
 
 
 # ---- period statistics and placement -------------------------------------------------
@@ -330,14 +330,14 @@ def _annotated(ledger: Ledger, grid) -> DataFrame:
 
 def annotate_events(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Each dated outside event attached to the period it falls in."""
-    ledger = _ledger(spark, ledger_dir)
+    ledger = _ledger(spark, ledger_dir, events=True)
     return _annotated(ledger, placement.grid_for(ledger))
 
 
 def event_impact(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Pooled match ratio in the four periods before each event and from its period on."""
     from utxoscope.operators import events
-    ledger = _ledger(spark, ledger_dir)
+    ledger = _ledger(spark, ledger_dir, events=True)
     grid = placement.grid_for(ledger)
     return events.event_impact(_annotated(ledger, grid), study.adoption_study(ledger, grid=grid))
 
