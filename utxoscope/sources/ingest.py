@@ -84,8 +84,11 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
     else:
         path = os.path.join(raw_dir, f"{TABLE_FILES[table][0]}.{fmt}")
     if fmt == "csv":
-        reader = spark.read.options(**{"header": "true", **(csv_options or {})})
-        return reader.csv(path)
+        df = spark.read.options(**{"header": "true", **(csv_options or {})}).csv(path)
+        # CSV cannot tell an empty field from a missing one; an empty unlocking script
+        # (a witness spend) is valid, so it reads as the empty string.
+        blank = [c for c in df.columns if c.lower() in ("script_sig", "scriptsig")]
+        return df.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in blank}) if blank else df
     return spark.read.format(fmt).load(path)
 
 
@@ -99,7 +102,7 @@ def ledger_ingest_counts(spark: SparkSession, raw_dir: str, fmt: str = "parquet"
 
 
 def ingest_ledger(spark: SparkSession, raw_dir: str, out_dir: str, quarantine_dir: str,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", csv_options: dict[str, str] | None = None) -> DataFrame:
     """Write clean Parquet tables and quarantined rows; return the per-table counts.
 
     Each table is validated once and the validated rows are stored; the clean
@@ -109,7 +112,7 @@ def ingest_ledger(spark: SparkSession, raw_dir: str, out_dir: str, quarantine_di
     for table in LEDGER_TABLES:
         cols = [n for n, _ in SCHEMAS[table]]
         staged_path = os.path.join(quarantine_dir, f"_validated_{table}")
-        validate(read_raw(spark, raw_dir, table, fmt), table).write.mode("overwrite").parquet(staged_path)
+        validate(read_raw(spark, raw_dir, table, fmt, csv_options), table).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         (staged.filter(F.col("reason") == "").select(*cols).dropDuplicates()
          .write.mode("overwrite").parquet(os.path.join(out_dir, f"{table}.parquet")))
@@ -125,4 +128,4 @@ def ingest_ledger(spark: SparkSession, raw_dir: str, out_dir: str, quarantine_di
 def ingest_csv(spark: SparkSession, raw_dir: str, out_dir: str, quarantine_dir: str,
                csv_options: dict[str, str] | None = None) -> DataFrame:
     """Ingest CSV dumps (header line, either spelling); empty fields read as NULL."""
-    return ingest_ledger(spark, raw_dir, out_dir, quarantine_dir, fmt="csv")
+    return ingest_ledger(spark, raw_dir, out_dir, quarantine_dir, fmt="csv", csv_options=csv_options)
