@@ -35,7 +35,7 @@ def built(spark):
     h1 = b.block(430001)
     for label, (n, values, _) in CASES.items():
         b.standard(label, [h0], n, values)
-    # Placed twice in the period: the deviation is weighted by placements too (T12).
+    # Placed twice in the period: the deviation is weighted by placements too.
     b.standard("shuffle_two_placements", [h0, h1], 3, [1000000, 1000000, 1000205])
     # All inputs spend outputs of one funder.
     f = b.funder("shared", [1, 2, 3])

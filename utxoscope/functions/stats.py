@@ -1,6 +1,6 @@
 """Value-dispersion expressions used by the detectors.
 
-The detectors judge how alike a transaction's output values are by the
+The detectors measure how alike a transaction's output values are by the
 coefficient of variation. Their rule weighs each output value by the number of
 resolved inputs (and, for CoinShuffle, by the placements of the transaction in
 the period): the multiset holds every value ``w`` times. Repeating every value
