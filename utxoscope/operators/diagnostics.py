@@ -135,3 +135,29 @@ def period_output_value(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
         "start_block", grid.end(F.col("start_block")).alias("end_block"), "output_value",
         (F.col("output_value").cast("double") / blocks).alias("value_per_block"),
         (F.col("output_value").cast("double") / F.col("total_transactions").cast("double")).alias("value_per_tx"))
+
+
+def address_reuse_by_period(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
+    """Per period: outputs of its distinct placed transactions and how concentrated their addresses are.
+
+    outputs (rows, NULL addresses included), addressed_outputs, distinct_addresses,
+    reused_outputs (outputs whose address receives at least two outputs in the
+    period), top_address_outputs (outputs of the busiest address) and
+    top_address_share = top_address_outputs / addressed_outputs. Counting by
+    (period, address) aggregates partially on every map task, so a service
+    address that receives a large share of all outputs costs one row per task.
+    """
+    per_txid = ledger.tx_out.groupBy("txid", "address").agg(F.count(F.lit(1)).alias("n"))
+    rows = tx_periods(ledger, grid).select("start_block", "txid").join(per_txid, "txid", "inner")
+    per_address = rows.groupBy("start_block", "address").agg(F.sum("n").alias("n"))
+    addressed = F.col("address").isNotNull()
+    per_period = per_address.groupBy("start_block").agg(
+        F.sum("n").cast("bigint").alias("outputs"),
+        F.coalesce(F.sum(F.when(addressed, F.col("n"))), F.lit(0)).cast("bigint").alias("addressed_outputs"),
+        F.count("address").alias("distinct_addresses"),
+        F.coalesce(F.sum(F.when(addressed & (F.col("n") >= 2), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("reused_outputs"),
+        F.coalesce(F.max(F.when(addressed, F.col("n"))), F.lit(0)).cast("bigint").alias("top_address_outputs"))
+    return per_period.withColumn("top_address_share", F.when(
+        F.col("addressed_outputs") > 0,
+        F.col("top_address_outputs").cast("double") / F.col("addressed_outputs").cast("double")))

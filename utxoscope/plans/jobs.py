@@ -419,3 +419,10 @@ def detector_tuning(spark: SparkSession, ledger_dir: str) -> DataFrame:
     from utxoscope.operators.tuning import stealth_rounds, tuning_rounds
     ledger = _ledger(spark, ledger_dir)
     return tuning_rounds(transaction_features(ledger, placement.grid_for(ledger)), stealth_rounds())
+
+
+def address_reuse_by_period(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per period: outputs, distinct and reused addresses, and the busiest address's share."""
+    from utxoscope.operators import diagnostics
+    ledger = _ledger(spark, ledger_dir)
+    return diagnostics.address_reuse_by_period(ledger, placement.grid_for(ledger))
