@@ -1,0 +1,75 @@
+"""Counting points that fall in value intervals, without pairing rows.
+
+Given point rows ``(key..., value)`` and query rows ``(id..., key..., lo, hi)``,
+``interval_counts`` returns, per query id, the number of points with the same
+key whose value lies strictly between ``lo`` and ``hi`` (integers), summed over
+all query rows that share the id. No point is ever joined to a query, so a key
+with a million points and a million queries costs two million sorted rows, not
+a trillion pairs.
+
+How: the count of points below a bound ``x`` is the number of points that
+precede ``x`` when points and bounds are sorted together by (key, value), with
+a bound placed before points of equal value. The rows are range-partitioned
+on (key, value, kind, tie-break) into slices, so a key holding a third of all
+rows is spread over many tasks (the tie-break is a hash of the row's identity,
+which keeps equal values splittable and the layout deterministic on retry).
+Each slice counts within itself (a running sum per (slice, key)); the points
+of the same key in earlier slices come from a table of per-(slice, key)
+totals, at most one row per slice and key. The sliced rows are persisted
+(memory, then disk) for the life of the session's cache.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def interval_counts(points: DataFrame, queries: DataFrame, keys: list[str], ids: list[str],
+                    value: str = "value", lo: str = "lo", hi: str = "hi", point_ids: list[str] | None = None,
+                    slices: int | None = None) -> DataFrame:
+    """Per query id: ``inside`` = points with equal keys and ``lo < value < hi``.
+
+    ``point_ids`` names columns that identify a point row (used only to spread
+    equal values over slices); by default the key and value columns. An id all
+    of whose intervals are empty (``hi <= lo + 1``) is absent; every other id is
+    returned, with 0 when no point falls inside.
+    """
+    spark = points.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    point_ids = point_ids or [*keys, value]
+    id_struct = F.struct(*[F.col(c) for c in ids])
+
+    point_rows = points.select(
+        *[F.col(k) for k in keys], F.col(value).cast("bigint").alias("_v"), F.lit(1).alias("_kind"),
+        F.lit(0).alias("_sign"), F.lit(None).cast(queries.select(id_struct).schema[0].dataType).alias("_id"),
+        F.xxhash64(*[F.col(c) for c in point_ids]).alias("_tie"))
+    usable = queries.filter(F.col(hi) > F.col(lo) + 1)
+    ends = F.array(F.struct(F.col(hi).cast("bigint").alias("v"), F.lit(1).alias("sign")),
+                   F.struct((F.col(lo) + 1).cast("bigint").alias("v"), F.lit(-1).alias("sign")))
+    bound_rows = (usable.select(*[F.col(k) for k in keys], id_struct.alias("_id"), F.explode(ends).alias("_e"))
+                  .select(*keys, F.col("_e.v").alias("_v"), F.lit(0).alias("_kind"), F.col("_e.sign").alias("_sign"),
+                          "_id", F.xxhash64("_id", *[F.col(k) for k in keys], F.col("_e.sign")).alias("_tie")))
+    rows = point_rows.unionByName(bound_rows)
+
+    # Both branches below (running counts, per-slice totals) must see the same slices. Planned
+    # twice, the range exchange would sample its bounds twice, from rows that arrive in a
+    # different order each time; persisting the sliced rows makes one copy serve both. A lost
+    # block is recomputed through the same exchange, whose bounds are fixed once made.
+    ranged = (rows.repartitionByRange(slices, *keys, "_v", "_kind", "_tie")
+              .withColumn("_slice", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    in_slice = (Window.partitionBy("_slice", *keys).orderBy("_v", "_kind", "_tie")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_below", F.sum("_kind").over(in_slice))
+
+    totals = ranged.groupBy("_slice", *keys).agg(F.sum("_kind").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+
+    counted = (local.filter(F.col("_kind") == 0)
+               .join(offsets, ["_slice", *keys], "inner")
+               .select("_id", (F.col("_sign") * (F.col("_below") + F.col("_before"))).alias("_signed"))
+               .groupBy("_id").agg(F.sum("_signed").cast("bigint").alias("inside")))
+    return counted.select(*[F.col(f"_id.{c}").alias(c) for c in ids], "inside")

@@ -426,3 +426,16 @@ def address_reuse_by_period(spark: SparkSession, ledger_dir: str) -> DataFrame:
     from utxoscope.operators import diagnostics
     ledger = _ledger(spark, ledger_dir)
     return diagnostics.address_reuse_by_period(ledger, placement.grid_for(ledger))
+
+
+def coinswap_documented(spark: SparkSession, ledger_dir: str, max_gap: int = 10) -> DataFrame:
+    """Transactions per period meeting the written CoinSwap criterion, normalised by volume.
+
+    A match pairs one of its 2-of-2 outputs with a 2-of-2 output of a transaction it is not
+    linked to by a spend, at most ``max_gap`` heights away and within 15 percent in value;
+    neither transaction carries data.
+    """
+    from utxoscope.operators.custom import custom_detector
+    from utxoscope.operators.swap_pairing import swap_matches
+    ledger = _ledger(spark, ledger_dir)
+    return custom_detector(ledger, "coinswap_documented", swap_matches(ledger, max_gap)).drop("detector")
