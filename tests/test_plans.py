@@ -20,7 +20,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["adoption_study", "coinjoin_series", "period_length_sweep",
-                                  "unresolved_inputs_by_period", "multisig_series", "event_impact"])
+                                  "unresolved_inputs_by_period", "multisig_series", "event_impact",
+                                  "coinswap_documented"])
 def test_no_python_or_pair_joins(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     for word in FORBIDDEN:
@@ -42,3 +43,8 @@ def test_coinjoin_does_not_read_scripts_or_values(spark, sf0001):
 def test_coinbase_inputs_stay_out_of_the_outpoint_shuffle(spark, sf0001):
     plan = _plan(jobs.resolve_inputs(spark, sf0001))
     assert "0000000000000000000000000000000000000000000000000000000000000000" in plan
+
+
+def test_swap_pairing_counts_through_a_range_partitioned_sort(spark, sf0001):
+    plan = _plan(jobs.coinswap_documented(spark, sf0001)).lower()
+    assert "rangepartitioning" in plan
