@@ -122,3 +122,26 @@ def test_random_ledgers_equal_brute_force(spark):
     for gap in (0, 4, 10):
         got = {r.txid for r in swap_matches(ledger, max_gap=gap).collect()}
         assert got == brute_force_matches(b, gap), gap
+
+
+@pytest.mark.parametrize("slices", [2, 8])
+def test_hub_transaction_and_hot_height_equal_brute_force(spark, slices):
+    spark.conf.set("spark.sql.shuffle.partitions", str(slices))
+    try:
+        b = LedgerBuilder()
+        hot = b.block(500)
+        other = b.block(505)
+        # One hub creates 30 equal 2-of-2 outputs at the hot height; each is spent by its own
+        # transaction with one 2-of-2 output of the same value, so most candidates are linked.
+        hub = b.standard("hub", [hot], 1, [40000] * 30, scripts=[multisig_script(f"hub-{i}") for i in range(30)])
+        for i in range(30):
+            b.transaction(f"spend-{i}", [hot if i % 3 else other], [(hub, i)], [40000 + i],
+                          scripts=[multisig_script(f"spend-{i}")])
+        # A lone transaction linked to nothing pairs with everything at its height.
+        lone = b.standard("lone", [other], 1, [41000], scripts=[multisig_script("lone")])
+        ledger = b.ledger(spark)
+        got = {r.txid for r in swap_matches(ledger, max_gap=10).collect()}
+        assert got == brute_force_matches(b, 10)
+        assert lone in got and hub in got
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
