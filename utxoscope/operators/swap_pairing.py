@@ -105,7 +105,9 @@ def swap_matches(ledger: Ledger, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
 
     per_tx = points.groupBy("txid").agg(F.count(F.lit(1)).alias("own"))
     sizes = per_tx.withColumnRenamed("txid", "linked_txid").withColumnRenamed("own", "linked_own")
-    links = spend_links(ledger, per_tx).join(per_tx, "txid").join(sizes, "linked_txid")
+    # Both link directions below read these rows; one copy saves a second scan of tx_in.
+    links = (spend_links(ledger, per_tx).join(per_tx, "txid").join(sizes, "linked_txid")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     neighbour_smaller = ((F.col("linked_own") < F.col("own"))
                          | ((F.col("linked_own") == F.col("own")) & (F.col("linked_txid") < F.col("txid"))))
     pull = links.filter(neighbour_smaller).select("txid", "linked_txid")
