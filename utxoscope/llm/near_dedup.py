@@ -9,15 +9,23 @@ threshold; a group is everything reachable over links.
   distinct ranks, similarity estimates vary less than with independent hashes.
 * Banding. Slots are hashed in bands. With 42 bands of 6, two sets of similarity 0.8 share no
   band with probability 3e-6.
-* Verification. Every candidate pair is decided on the full shingle sets of the whole texts.
+* Estimate. One bit of every slot says how far two sets can be alike. Candidates that differ in so
+  many of the 256 bits that a similarity at the threshold is ruled out (six standard deviations)
+  are dropped before any text is moved.
+* Verification. Every other candidate pair is decided on the full shingle sets of the whole texts.
 * Large groups. Documents with equal shingle sets stand for one another from the start. Within a
   band, documents are compared with a pivot (eight different ones over all bands), which joins a
-  large group of copies with few comparisons. Only where a band still holds several groups are the
-  documents outside its largest group compared with all others, so no link between groups is lost.
+  large group of copies with few comparisons. Where a band still holds several groups, the documents
+  outside its largest group are put into blocks of 64, and every document that shares a band with a
+  block is looked up in the block's inverted index. So no link between groups is lost, though no
+  list of pairs is ever made, however many documents are almost similar enough.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +37,7 @@ from utxoscope.llm.selection import only_ids
 from utxoscope.llm.storage import stored
 
 SLOTS, BANDS, BAND_SLOTS = 256, 42, 6
+BITS = [f"bits_{k}" for k in range(SLOTS // 64)]
 #: One number for each of the eight pivot orders: the node whose id differs least from it comes first.
 _ORDERS = [int(x) >> 2 for x in mixed(np.arange(1, 9, dtype=np.uint64))]
 _STEP = np.uint64(52)
@@ -52,29 +61,31 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketcher(words: int):
-    """An Arrow function from texts to set size, 128-bit set fingerprint and band keys."""
-    kind = pa.struct([("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
-    rows = np.arange(BANDS, dtype=np.uint64)
+    """An Arrow function from texts to set size, 128-bit set fingerprint, signature bits and band keys."""
+    numbers = ["n_shingles", "set_a", "set_b", *BITS]
+    kind = pa.struct([*((x, pa.int64()) for x in numbers), ("bands", pa.list_(pa.int64()))])
+    band = np.arange(BANDS, dtype=np.uint64)
 
     def sketch(texts: pa.Array) -> pa.Array:
-        sizes, marks, bands = [], [], []
-        for text in texts:
+        rows, bands = np.zeros((len(texts), len(numbers)), np.int64), []
+        for row, text in zip(rows, texts, strict=True):
             found = shingle_set(text.as_py(), words)
-            sizes.append(len(found))
-            marks.append([mixed(found ^ np.uint64(salt)).sum(dtype=np.uint64) for salt in (1, 2)])
+            row[0] = len(found)
+            row[1:3] = [mixed(found ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64) for salt in (1, 2)]
             if len(found):
-                slots = signature(found)[: BANDS * BAND_SLOTS].reshape(BANDS, BAND_SLOTS)
-                key = rows
+                values = signature(found)
+                row[3:] = np.packbits((mixed(values) >> np.uint64(63)).astype(bool)).view(np.int64)
+                slots = values[: BANDS * BAND_SLOTS].reshape(BANDS, BAND_SLOTS)
+                key = band
                 for k in range(BAND_SLOTS):
                     key = mixed(key * np.uint64(0xD6E8FEB86659FD93) + slots[:, k])
-                bands.append((key & ~np.uint64(7)) | (rows & np.uint64(7)))
-        marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
-        offsets = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64) > 0))) * BANDS
-        values = np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(marks[:, 0].copy()), pa.array(marks[:, 1].copy()), lists], fields=list(kind))
+                bands.append((key & ~np.uint64(7)) | (band & np.uint64(7)))
+        offsets = np.concatenate(([0], np.cumsum(rows[:, 0] > 0))) * BANDS
+        keys = np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))
+        return pa.StructArray.from_arrays([*(pa.array(rows[:, k].copy()) for k in range(len(numbers))), lists], fields=list(kind))
 
-    return F.arrow_udf(sketch, "n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
+    return F.arrow_udf(sketch, ", ".join(f"{x} bigint" for x in numbers) + ", bands array<bigint>")
 
 
 def _verifier(words: int, percent: int):
@@ -94,6 +105,51 @@ def _verifier(words: int, percent: int):
     return F.arrow_udf(similar, "boolean")
 
 
+def _block_search(words: int, percent: int):
+    """Finds the links between blocks of documents and others.
+
+    Rows come sorted by ``block`` and ``part``, the block's own documents first. These become an
+    inverted index from shingles to documents; each later row is compared with all of them at once.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, nodes, sets, index = None, [], [], None
+        for batch in batches:
+            links = []
+            for row in zip(*(batch[x] for x in ("block", "part", "guest", "node", "text")), strict=True):
+                block, part, guest, node, text = (x.as_py() for x in row)
+                if (block, part) != current:
+                    current, nodes, sets, index = (block, part), [], [], None
+                found = shingle_set(text, words)
+                if not guest:
+                    nodes.append(node)
+                    sets.append(found)
+                    continue
+                if index is None:
+                    sizes, shingles = np.array([len(x) for x in sets]), np.concatenate(sets)
+                    order = np.argsort(shingles, kind="stable")
+                    index = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+                low, high = (np.searchsorted(index[0], found, side) for side in ("left", "right"))
+                many = high - low
+                places = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+                common = np.bincount(index[1][places], minlength=len(nodes))
+                for k in np.flatnonzero(100 * common >= percent * (len(found) + sizes - common)):
+                    if nodes[k] != node:
+                        links.append((min(node, nodes[k]), max(node, nodes[k])))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return search
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and signature bits of two sets, struct columns, allow the similarity."""
+    unlike = (1 - percent / 100) / 2
+    most = SLOTS * unlike + 6 * math.sqrt(SLOTS * unlike * (1 - unlike))
+    differing = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in BITS), F.lit(0))
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (differing <= most)
+
+
 def _pivot_order() -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in _ORDERS]), (F.col("band").bitwiseAND(7) + 1).cast("int"))
 
@@ -116,28 +172,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = ["set_a", "set_b", "n_shingles"]
     nodes = stored(
         sketches.where("n_shingles > 0").groupBy(*same)
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.min("doc_id").alias("smallest"), F.first("bands").alias("bands"))
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.min("doc_id").alias("smallest"), F.first(F.struct("n_shingles", *BITS)).alias("set"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    members = nodes.select("node", F.explode("bands").alias("band"))
     shared = stored(
         members.groupBy("band").agg(F.count("*").alias("size"), F.min(F.col("node").bitwiseXOR(_pivot_order())).alias("first")).where("size > 1")
         .select("band", "size", F.col("first").bitwiseXOR(_pivot_order()).alias("pivot"))
     )
     members = stored(members.join(shared, "band"))
 
-    sizes = nodes.select("node", "n_shingles")
-    wanted = members.select("node").distinct().join(nodes, "node").select("node", "n_shingles", "sample.*")
+    sets = nodes.select("node", "set")
+    wanted = members.select("node").distinct().join(nodes, "node").select("node", "set", "sample.*")
     texts = stored(
         docs.select(F.col("doc_id").alias("id"), "text").join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash")))
-        .select("node", "n_shingles", "text")
+        .select("node", "set", "text")
     )
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the distinct pairs ``a, b`` that are similar, by size first and then by their whole texts."""
-        near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(texts.toDF("b", "n_b", "text_b"), "b").where(near)
-        return sized.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").where(_verifier(words, percent)(F.col("text_a"), F.col("text_b"))).select("a", "b")
+        """Those of the distinct pairs ``a, b`` that are similar, by their sketches first and then by their whole texts."""
+        near = pairs.join(sets.toDF("a", "set_of_a"), "a").join(texts.toDF("b", "set_of_b", "text_b"), "b").where(_may_link("set_of_a", "set_of_b", percent))
+        near = near.select("a", "b", "text_b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        return near.where(_verifier(words, percent)(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
     def pair(x: str, y: str) -> list[Column]:
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
@@ -146,14 +202,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     edges = stored(linked(tried).distinct())
     roots = connected_components(edges)
 
-    placed = members.where("size > 2").join(roots, "node", "left").select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
+    placed = members.where("size > 2").join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     groups = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
     unsettled = stored(placed.join(groups.where("groups > 1").select("band", F.col("largest.root").alias("main")), "band"))
-    outside = unsettled.where("root <> main").select("band", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("n_shingles").alias("other_size"))
-    open_pair = (F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("other")))
-    near = 100 * F.least("n_shingles", "other_size") >= percent * F.greatest("n_shingles", "other_size")
-    rest = unsettled.join(outside, "band").where(open_pair & near).select(*pair("node", "other")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(linked(rest).distinct())
+    outside = unsettled.where("root <> main")
+    # Sorted by a band they are in, so that a block's documents share most of their neighbours.
+    dealt = outside.groupBy("node").agg(F.min("band").alias("near")).repartitionByRange("near", "node").sortWithinPartitions("near")
+    blocks = stored(dealt.select("node", F.shiftright(F.monotonically_increasing_id(), 6).alias("block")))
+    guests = stored(outside.join(blocks, "node").select("band", "block").distinct().join(unsettled.select("band", "node"), "band").select("block", "node").distinct())
+    parts = guests.groupBy("block").agg(F.ceil(F.count("*") / 4096).cast("int").alias("parts"))
+    own = blocks.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("guest"), "node")
+    guests = guests.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.lit(True).alias("guest"), "node")
+    compared = own.union(guests).join(texts.select("node", "text"), "node").repartition("block", "part").sortWithinPartitions("block", "part", "guest")
+    more = stored(compared.select("block", "part", "guest", "node", "text").mapInArrow(_block_search(words, percent), "a bigint, b bigint").distinct())
     if not more.isEmpty():
         roots = connected_components(edges.union(more))
 
