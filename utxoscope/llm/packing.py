@@ -69,13 +69,18 @@ class WordIds(dict):
 _LOADED: dict[str, WordIds] = {}
 
 
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """The worker's own table, which lasts from one task to the next."""
+    if tokenizer_json not in _LOADED:
+        _LOADED[tokenizer_json] = WordIds(tokenizer_json)
+    return _LOADED[tokenizer_json]
+
+
 def _cutter(tokenizer_json: str, end_id: int, capacity: int, keep_ids: Callable[[bytes], bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Tokenize whole texts, append ``end_id`` and cut the ids into pieces of at most ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_json not in _LOADED:
-            _LOADED[tokenizer_json] = WordIds(tokenizer_json)
-        words, end = _LOADED[tokenizer_json], np.array([end_id], "<u4").tobytes()
+        words, end = _word_ids(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
