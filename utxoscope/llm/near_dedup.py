@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from utxoscope.llm.components import connected_components
@@ -208,7 +208,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     outside = unsettled.where("root <> main")
     # Sorted by a band they are in, so that a block's documents share most of their neighbours.
     dealt = outside.groupBy("node").agg(F.min("band").alias("near")).repartitionByRange("near", "node").sortWithinPartitions("near")
-    blocks = stored(dealt.select("node", F.shiftright(F.monotonically_increasing_id(), 6).alias("block")))
+    dealt = stored(dealt.select("node", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")))
+    slices = dealt.groupBy("slice").agg(F.count("*").alias("n")).select("slice", (F.sum("n").over(Window.orderBy("slice")) - F.col("n")).alias("before"))
+    # One row for each partition of the sort.
+    blocks = stored(dealt.join(F.broadcast(slices), "slice").select("node", F.shiftright(F.col("before") + F.col("place"), 6).alias("block")))
     guests = stored(outside.join(blocks, "node").select("band", "block").distinct().join(unsettled.select("band", "node"), "band").select("block", "node").distinct())
     parts = guests.groupBy("block").agg(F.ceil(F.count("*") / 4096).cast("int").alias("parts"))
     own = blocks.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("guest"), "node")
