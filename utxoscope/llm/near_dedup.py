@@ -16,7 +16,7 @@ threshold; a group is everything reachable over links.
 * Large groups. Documents with equal shingle sets stand for one another from the start. Within a
   band, documents are compared with a pivot (eight different ones over all bands), which joins a
   large group of copies with few comparisons. Where a band still holds several groups, the documents
-  outside its largest group are put into blocks of 64, and every document that shares a band with a
+  outside its largest group are put into blocks of 512, and every document that shares a band with a
   block is looked up in the block's inverted index. So no link between groups is lost, though no
   list of pairs is ever made, however many documents are almost similar enough.
 """
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     dealt = stored(dealt.select("node", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")))
     slices = dealt.groupBy("slice").agg(F.count("*").alias("n")).select("slice", (F.sum("n").over(Window.orderBy("slice")) - F.col("n")).alias("before"))
     # One row for each partition of the sort.
-    blocks = stored(dealt.join(F.broadcast(slices), "slice").select("node", F.shiftright(F.col("before") + F.col("place"), 6).alias("block")))
+    blocks = stored(dealt.join(F.broadcast(slices), "slice").select("node", F.shiftright(F.col("before") + F.col("place"), 9).alias("block")))
     guests = stored(outside.join(blocks, "node").select("band", "block").distinct().join(unsettled.select("band", "node"), "band").select("block", "node").distinct())
     parts = guests.groupBy("block").agg(F.ceil(F.count("*") / 4096).cast("int").alias("parts"))
     own = blocks.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("guest"), "node")
