@@ -44,7 +44,7 @@ AGAINST_TAGS = frozenset("aside dialog fieldset footer form header menu nav".spl
 MAIN_TAGS = frozenset(("article", "main"))
 FOR = frozenset("article body content entry main maincontent post story text".split())
 
-_NEIGHBOURS, _SIBLINGS = 1.0, 0.7
+_NEIGHBOURS, _SIBLINGS = 0.3, 0.2
 
 
 class _Element:
