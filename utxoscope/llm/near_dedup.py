@@ -110,6 +110,7 @@ def _block_search(words: int, percent: int):
 
     Rows come sorted by ``block`` and ``part``, the block's own documents first. These become an
     inverted index from shingles to documents; each later row is compared with all of them at once.
+    Links that earlier ones imply are left out, so a row adds one link and joins groups of the block.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +121,7 @@ def _block_search(words: int, percent: int):
                 block, part, guest, node, text = (x.as_py() for x in row)
                 if (block, part) != current:
                     current, nodes, sets, index = (block, part), [], [], None
+                    group = np.zeros(0, np.int64)
                 found = shingle_set(text, words)
                 if not guest:
                     nodes.append(node)
@@ -128,14 +130,16 @@ def _block_search(words: int, percent: int):
                 if index is None:
                     sizes, shingles = np.array([len(x) for x in sets]), np.concatenate(sets)
                     order = np.argsort(shingles, kind="stable")
-                    index = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+                    index, group = (shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]), np.arange(len(sets))
                 low, high = (np.searchsorted(index[0], found, side) for side in ("left", "right"))
                 many = high - low
                 places = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
                 common = np.bincount(index[1][places], minlength=len(nodes))
-                for k in np.flatnonzero(100 * common >= percent * (len(found) + sizes - common)):
-                    if nodes[k] != node:
-                        links.append((min(node, nodes[k]), max(node, nodes[k])))
+                alike = np.flatnonzero(100 * common >= percent * (len(found) + sizes - common))
+                joined, first = np.unique(group[alike], return_index=True)
+                links += [(min(node, nodes[k]), max(node, nodes[k])) for k in alike[first] if nodes[k] != node]
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return search
@@ -219,7 +223,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     compared = own.union(guests).join(texts.select("node", "text"), "node").repartition("block", "part").sortWithinPartitions("block", "part", "guest")
     more = stored(compared.select("block", "part", "guest", "node", "text").mapInArrow(_block_search(words, percent), "a bigint, b bigint").distinct())
     if not more.isEmpty():
-        roots = connected_components(edges.union(more))
+        roots = connected_components(roots.union(more))
 
     named = nodes.join(roots, "node", "left").select(*same, "smallest", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("smallest").alias("component"))
