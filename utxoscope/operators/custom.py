@@ -46,17 +46,16 @@ def custom_period_metric(ledger: Ledger, name: str, rows: DataFrame, aggregate:
                          period_length: int = DEFAULT_PERIOD_LENGTH, grid: PeriodGrid | None = None) -> DataFrame:
     """Any per-period aggregate over txid-keyed rows, normalised like a detector count.
 
-    ``rows`` is aggregated per txid with ``aggregate`` first (partial aggregation
-    keeps hot transactions cheap), then summed over the distinct placed
-    transactions of each period, counting each transaction once per period.
+    ``aggregate`` (a sum, maximum, mean, distinct count or any other) runs once per period over
+    the rows of its distinct placed transactions; a transaction counts once per period.
     The result has the series columns with ``metric`` in place of the count:
     metric, metric_per_block and normalized_ratio = metric_per_block / avg_tx_per_block.
     """
     grid = grid or grid_for(ledger, period_length)
-    per_txid = rows.groupBy("txid").agg(aggregate.alias("_m"))
-    joined = tx_periods(ledger, grid).join(per_txid, "txid", "left")
-    per_period = joined.groupBy("start_block").agg(F.count(F.lit(1)).alias("total_transactions"),
-                                                   F.sum("_m").alias("metric"))
+    placed = tx_periods(ledger, grid).select("start_block", "txid")
+    totals = placed.groupBy("start_block").agg(F.count(F.lit(1)).alias("total_transactions"))
+    metrics = placed.join(rows, "txid").groupBy("start_block").agg(aggregate.alias("metric"))
+    per_period = totals.join(metrics, "start_block", "left")
     blocks = grid.blocks_in(F.col("start_block")).cast("double")
     metric = F.coalesce(F.col("metric"), F.lit(0)).cast("double")
     avg_tx = F.col("total_transactions").cast("double") / blocks

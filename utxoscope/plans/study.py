@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from utxoscope.functions.periods import DEFAULT_PERIOD_LENGTH
 from utxoscope.operators import detectors as det
@@ -52,13 +51,5 @@ def run_study(spark: SparkSession, ledger_dir: str, out_dir: str,
 
 
 def print_summary(summary: DataFrame) -> None:
-    """Print the summary lines (one small row per detector)."""
-    for row in summary.orderBy(F.col("name")).collect():
-        print(f"=== {row['name']} SUMMARY ===")
-        print(f"Total matches: {row['total_matches']}")
-        print(f"Total transactions: {row['total_transactions']}")
-        print(f"Total blocks: {row['total_blocks']}")
-        if row["avg_per_block"] is not None:
-            print(f"Avg per block: {row['avg_per_block']}")
-        if row["overall_ratio"] is not None:
-            print(f"Overall ratio: {row['overall_ratio']}")
+    """Print the summary as a table, one row for each detector."""
+    summary.orderBy("name").show(summary.count(), truncate=False)

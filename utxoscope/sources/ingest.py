@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxoscope.sources.ledger import ALIASES, SCHEMAS, TABLE_FILES
+from utxoscope.sources.paths import path_exists
 
 LEDGER_TABLES = ("blocks", "txs", "tx_in", "tx_out")
-HEX64 = "^[0-9a-fA-F]{64}$"
-SCRIPT_HEX = "^[0-9a-fA-F]*$"
+HEX64 = r"^[0-9a-fA-F]{64}\z"
+SCRIPT_HEX = r"^[0-9a-fA-F]*\z"
 NULLABLE = {"tx_out": ("address",)}
 HASH_COLUMNS = ("block_hash", "txid", "prev_txid")
 NON_NEGATIVE = ("height", "value", "output_index", "prev_index")
@@ -71,12 +72,21 @@ def ingest_counts(validated: DataFrame, table: str) -> DataFrame:
         F.count_if(~ok).alias("rows_rejected"))
 
 
+def with_empty_scripts(df: DataFrame) -> DataFrame:
+    """CSV rows with an empty unlocking script where the field is blank.
+
+    CSV cannot tell an empty field from a missing one; an empty script (a witness spend) is valid.
+    """
+    blank = [c for c in df.columns if c.lower() in ("script_sig", "scriptsig")]
+    return df.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in blank}) if blank else df
+
+
 def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet",
              csv_options: dict[str, str] | None = None) -> DataFrame:
     for name in TABLE_FILES[table]:
         for candidate in (f"{name}.{fmt}", name):
             path = os.path.join(raw_dir, candidate)
-            if os.path.exists(path):
+            if path_exists(spark, path):
                 break
         else:
             continue
@@ -84,11 +94,7 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
     else:
         path = os.path.join(raw_dir, f"{TABLE_FILES[table][0]}.{fmt}")
     if fmt == "csv":
-        df = spark.read.options(**{"header": "true", **(csv_options or {})}).csv(path)
-        # CSV cannot tell an empty field from a missing one; an empty unlocking script
-        # (a witness spend) is valid, so it reads as the empty string.
-        blank = [c for c in df.columns if c.lower() in ("script_sig", "scriptsig")]
-        return df.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in blank}) if blank else df
+        return with_empty_scripts(spark.read.options(**{"header": "true", **(csv_options or {})}).csv(path))
     return spark.read.format(fmt).load(path)
 
 

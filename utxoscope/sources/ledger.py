@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from utxoscope.sources.paths import path_exists
+
 # Canonical columns and Spark types of each table.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "blocks": [("block_hash", "string"), ("height", "bigint"), ("block_time", "bigint")],
@@ -106,20 +108,20 @@ class Ledger:
         self.tx_out.createOrReplaceTempView(f"{prefix}tx_outputs_detailed")
 
 
-def _table_path(root: str, table: str) -> str | None:
+def _table_path(spark: SparkSession, root: str, table: str) -> str | None:
     for name in TABLE_FILES[table]:
         for candidate in (f"{name}.parquet", name):
             path = os.path.join(root, candidate)
-            if os.path.exists(path):
+            if path_exists(spark, path):
                 return path
     return None
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one ledger table from ``root`` (a folder of Parquet tables)."""
-    path = _table_path(root, table)
+    path = _table_path(spark, root, table)
     if path is None:
-        # Remote stores cannot be probed with os.path; fall back to the canonical name.
+        # The read then names the missing path.
         path = os.path.join(root, f"{TABLE_FILES[table][0]}.parquet")
     return canonical_select(spark.read.parquet(path), table)
 
@@ -127,7 +129,7 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_ledger(spark: SparkSession, root: str, with_events: bool = True) -> Ledger:
     """Open the ledger stored as Parquet tables under ``root``."""
     events = None
-    if with_events and (_table_path(root, "chain_events") is not None):
+    if with_events and (_table_path(spark, root, "chain_events") is not None):
         events = read_table(spark, root, "chain_events")
     return Ledger(
         blocks=read_table(spark, root, "blocks"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from utxoscope.session import checkpoint_dir
 from utxoscope.sources.ledger import SCHEMAS, canonical_select
+from utxoscope.sources.paths import path_exists
 
 KEYS = ["txid", "output_index"]
 DEFAULT_BUCKETS = 64
@@ -26,13 +27,6 @@ def outpoint_bucket(buckets: int):
     return F.pmod(F.xxhash64("txid", "output_index"), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _prepare(batch: DataFrame, buckets: int) -> DataFrame:
     return (canonical_select(batch, "tx_out").dropDuplicates(KEYS)
             .withColumn("bucket", outpoint_bucket(buckets)))

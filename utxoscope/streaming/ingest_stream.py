@@ -11,18 +11,27 @@ duplicate check, so a restart never reads a file twice nor stores a row twice.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from utxoscope.sources.ingest import LEDGER_TABLES, validate
+from utxoscope.sources.ingest import LEDGER_TABLES, validate, with_empty_scripts
 from utxoscope.sources.ledger import SCHEMAS
-from utxoscope.sources.merge import path_exists
+from utxoscope.sources.paths import path_exists
 from utxoscope.streaming.stores import store_path, write_batch
 
 ROW_BUCKETS = 64
 
 
+def _read_clean(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """The clean table, which has no files yet when every row so far was rejected."""
+    schema = ", ".join(f"{n} {t}" for n, t in (*SCHEMAS[table], ("bucket", "int"), ("batch_id", "int")))
+    return spark.read.schema(schema).parquet(store_path(state_dir, f"clean/{table}"))
+
+
 def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schema: str, state_dir: str,
                         checkpoint_location: str, fmt: str = "parquet", buckets: int = ROW_BUCKETS,
                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -35,7 +44,7 @@ def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schem
     tally_path = store_path(state_dir, f"tallies/{table}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = validate(batch, table).persist()
+        checked = validate(with_empty_scripts(batch) if fmt == "csv" else batch, table).persist()
         try:
             write_batch(checked.filter(F.col("reason") != ""), quarantine_path, batch_id)
             write_batch(checked.agg(F.count(F.lit(1)).alias("rows_read"),
@@ -44,10 +53,12 @@ def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schem
             fresh = (checked.filter(F.col("reason") == "").select(*cols).dropDuplicates()
                      .withColumn("bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")))
             if path_exists(spark, clean_path):
-                stored = spark.read.parquet(clean_path).filter(F.col("batch_id") != batch_id)
+                stored = _read_clean(spark, state_dir, table).filter(F.col("batch_id") != batch_id)
                 touched = fresh.select("bucket").distinct()   # at most ``buckets`` rows
                 stored = stored.join(F.broadcast(touched), "bucket", "left_semi")
-                fresh = fresh.join(stored.select(*cols, "bucket"), [*cols, "bucket"], "left_anti")
+                # Null-safe, so that a row without an address meets its stored copy.
+                same = reduce(and_, (fresh[c].eqNullSafe(stored[c]) for c in ("bucket", *cols)))
+                fresh = fresh.join(stored, same, "left_anti")
             write_batch(fresh, clean_path, batch_id, extra_partitions=("bucket",))
         finally:
             checked.unpersist()
@@ -72,7 +83,7 @@ def ingest_stream_counts(spark: SparkSession, state_dir: str) -> DataFrame:
         parts = spark.read.parquet(tallies).select(
             "rows_read", "rows_rejected", F.lit(0).cast("bigint").alias("rows_kept"))
         if path_exists(spark, clean):
-            parts = parts.unionByName(spark.read.parquet(clean).select(
+            parts = parts.unionByName(_read_clean(spark, state_dir, table).select(
                 F.lit(0).cast("bigint").alias("rows_read"), F.lit(0).cast("bigint").alias("rows_rejected"),
                 F.lit(1).cast("bigint").alias("rows_kept")))
         frames.append(parts.agg(
@@ -86,4 +97,4 @@ def ingest_stream_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_clean_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(store_path(state_dir, f"clean/{table}")).select(*[n for n, _ in SCHEMAS[table]])
+    return _read_clean(spark, state_dir, table).select(*[n for n, _ in SCHEMAS[table]])

@@ -10,6 +10,10 @@ and anchors the grid. Each micro-batch:
    just those period partitions of the placement store;
 3. replaces those periods' rows in the output table (partitioned by period).
 
+Rows whose block is not known yet are kept and placed when the stream is next
+started with a ``blocks`` table that has it; the last period, whose span grows
+with the chain, is then renewed too.
+
 Late rows therefore update earlier periods, repeated rows are absorbed by the
 distinct count, and a restart from the checkpoint neither skips nor
 double-counts a file. The final table equals the batch ``period_stats``.
@@ -24,8 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from utxoscope.functions.periods import DEFAULT_PERIOD_LENGTH, period_grid
 from utxoscope.operators.placement import MAX_BROADCAST_BLOCKS, bounded_broadcast, period_stats_from_counts
 from utxoscope.sources.ledger import SCHEMAS, canonical_select
-from utxoscope.streaming.stores import overwrite_partitions, store_path, write_batch
+from utxoscope.sources.paths import path_exists
+from utxoscope.streaming.stores import overwrite_partitions, read_store, store_path, write_batch
 
+#: The batch number under which rows that had to wait for their block are placed.
+WAITED = -1
 TXS_SCHEMA = ", ".join(f"{n} {t}" for n, t in SCHEMAS["txs"])
 
 
@@ -39,15 +46,22 @@ def start_period_stats_stream(spark: SparkSession, txs_landing: str, blocks: Dat
     side = bounded_broadcast(blocks.select("block_hash", "height"), grid.block_rows, MAX_BROADCAST_BLOCKS)
     placements_path = store_path(state_dir, "placements")
     output_path = store_path(state_dir, "period_stats")
+    waiting_path = store_path(state_dir, "waiting")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.join(side, "block_hash", "left_anti"), waiting_path, batch_id)
+        recount(place(batch, batch_id))
+
+    def place(batch: DataFrame, batch_id: int) -> list[int]:
+        """Store where the rows belong; the periods they touch, at most one per grid period."""
         placed = (batch.join(side, "block_hash", "inner")
                   .select(grid.start(F.col("height")).alias("start_block"), "txid")
                   .distinct()
                   .withColumn("period", F.col("start_block")))
         write_batch(placed, placements_path, batch_id, extra_partitions=("period",))
-        # Periods touched by this batch: at most one per grid period, a bounded list.
-        touched = [r[0] for r in placed.select("period").distinct().collect()]
+        return [r[0] for r in placed.select("period").distinct().collect()]
+
+    def recount(touched: list[int]) -> None:
         if not touched:
             return
         stored = spark.read.parquet(placements_path).filter(F.col("period").isin(touched))
@@ -55,6 +69,13 @@ def start_period_stats_stream(spark: SparkSession, txs_landing: str, blocks: Dat
         stats = period_stats_from_counts(totals, grid).withColumn("period", F.col("start_block"))
         overwrite_partitions(stats, output_path, "period")
 
+    waiting = read_store(spark, waiting_path, TXS_SCHEMA)
+    late = place(waiting, WAITED) if waiting is not None else []
+    if path_exists(spark, output_path):
+        last = spark.read.schema("start_block bigint").parquet(output_path).agg(F.max("start_block")).first()[0]
+        late += [] if last is None else [last]
+    recount(late)
+
     reader = spark.readStream.schema(TXS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
