@@ -13,7 +13,7 @@ from utxoscope.operators.custom import custom_detector, custom_period_metric
 from utxoscope.operators.features import transaction_features
 from utxoscope.operators.placement import grid_for
 from utxoscope.operators.study import detector_series
-from utxoscope.operators.tuning import stealth_rounds, tuning_rounds
+from utxoscope.operators.tuning import stealth_rounds, tune_detectors, tuning_rounds
 from utxoscope.sources.ledger import read_ledger
 
 SERIES = ["start_block", "end_block", "heuristic_count", "total_transactions", "avg_per_block",
@@ -69,3 +69,18 @@ def test_tuning_rounds_bookkeeping(ledger):
         assert cur.carried + cur.added == cur.matches
         assert cur.carried + cur.dropped == prev.matches
     assert rows[-1].matches == sum(r.heuristic_count for r in detector_series(ledger, "stealth").collect())
+
+
+def test_tuning_finds_the_threshold_that_labels_imply(spark):
+    """Made-up labels: transactions with six or more output addresses are CoinJoins."""
+    b = LedgerBuilder()
+    block = b.block(430000)
+    labels = [(b.standard(f"t{n}", [block], n, [1000 * (i + 1) for i in range(n)]), "coinjoin" if n >= 6 else "none")
+              for n in range(3, 10)]
+    labels += [(b.standard("unclear", [block], 5, [7] * 5), None), ("elsewhere", "coinjoin")]
+    ledger = b.ledger(spark)
+    table = spark.createDataFrame(labels, "txid string, protocol string")
+    rows = tune_detectors(transaction_features(ledger, grid_for(ledger)), table, {"coinjoin": {"min_outputs": (2, 4, 6, 8)}}).collect()
+    first = rows[0]
+    assert (first.setting, first.matches, first.precision, first.recall) == ("defaults", 6, 4 / 6, 1.0)
+    assert {(r.setting, r.precision, r.recall) for r in rows if r.best and r.round} == {("min_outputs=6", 1.0, 1.0)}

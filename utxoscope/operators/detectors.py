@@ -126,11 +126,6 @@ def data_carrier() -> Column:
     return _flag(F.col("has_op_return_hex") | F.col("has_op_return_text"))
 
 
-def multisig() -> Column:
-    """The transaction creates an output recognised as 2-of-2 multisig."""
-    return _flag(F.col("has_multisig_output"))
-
-
 # Detectors by name, as used by the study, the sweeps and the comparison reports.
 DETECTORS: dict[str, Callable[..., Column]] = {
     "coinswap": coinswap,

@@ -50,14 +50,6 @@ def detector_series(ledger: Ledger, name: str, period_length: int = DEFAULT_PERI
     return normalize(period_counts(feats, {"heuristic_count": flag}), grid)
 
 
-def series_for_flag(ledger: Ledger, flag: Column, period_length: int = DEFAULT_PERIOD_LENGTH,
-                    grid: PeriodGrid | None = None, include_input_rows: bool = False) -> DataFrame:
-    """The normalised series of any boolean column over the feature frame."""
-    grid = grid or grid_for(ledger, period_length)
-    feats = transaction_features(ledger, grid, include_input_rows=include_input_rows)
-    return normalize(period_counts(feats, {"heuristic_count": flag}), grid)
-
-
 def study_counts(ledger: Ledger, grid: PeriodGrid,
                  detectors: Iterable[str] = det.STUDY_DETECTORS) -> DataFrame:
     """Per period: total_transactions and one count column per detector (named as the detector)."""

@@ -6,6 +6,9 @@ before: carried (matched by both), added (new in this round) and dropped
 (matched only by the previous round). When a label column is supplied (for
 example from manual inspection), precision and recall of each round against it
 are reported as well. All rounds are evaluated in one aggregation.
+
+``tune_detectors`` searches for better thresholds itself, round by round, against
+inspected transactions.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from utxoscope.functions import scripts
+from utxoscope.operators import detectors as det
 
 
 def stealth_rounds() -> list[tuple[str, Column]]:
@@ -53,6 +56,64 @@ def tuning_rounds(features: DataFrame, rounds, label: Column | None = None) -> D
     return totals.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def stealth_script_rule(script: Column) -> Column:
-    """The implemented stealth shape test, for labelling outputs directly."""
-    return scripts.stealth_script(script)
+#: Values tried for each threshold, by detector.
+THRESHOLDS: dict[str, dict[str, tuple]] = {
+    "coinjoin": {"min_outputs": tuple(range(2, 11))},
+    "coinswap": {"max_variation": (0.01, 0.05, 0.1, 0.15, 0.2, 0.3), "max_range": (50_000, 200_000, 1_000_000),
+                 "min_addresses": (1, 2, 3)},
+    "coinshuffle": {"max_variation": (0.00001, 0.0001, 0.001, 0.01), "min_inputs": (2, 3, 4, 5)},
+}
+
+
+def inspected(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The features of transactions that an inspector could name a ``protocol`` for (``txid, protocol``)."""
+    return features.join(labels.where("protocol is not null").select("txid", "protocol"), "txid")
+
+
+def tune_thresholds(sample: DataFrame, name: str, thresholds: dict[str, tuple]) -> list[tuple]:
+    """Move one threshold of a detector after another to its best value on inspected transactions.
+
+    A round tries all values of one threshold, the others held at the best found so far, in one
+    aggregation. It ends when a pass over all thresholds brings no higher F1 (the harmonic mean of
+    precision and recall); at equal F1 the earlier setting stays. Returns a row for each setting tried:
+    detector, round (0 for the defaults), setting, matches, precision, recall, f1, and whether the
+    round left it as the best.
+    """
+    rows: list[tuple] = []
+    labelled = F.col("protocol") == name
+
+    def try_all(number: int, settings: list[dict], best: tuple[float, dict]) -> tuple[float, dict]:
+        flags = [det.detector(name, **setting) for setting in settings]
+        counts = sample.agg(F.count_if(labelled), *[F.struct(F.count_if(f), F.count_if(f & labelled)) for f in flags]).first()
+        scores = [2 * right / max(1, matches + counts[0]) for matches, right in counts[1:]]
+        for score, setting in zip(scores, settings, strict=True):
+            best = (score, setting) if score > best[0] else best
+        for score, setting, (matches, right) in zip(scores, settings, counts[1:], strict=True):
+            text = ", ".join(f"{k}={v}" for k, v in setting.items()) or "defaults"
+            rows.append((name, number, text, matches, right / matches if matches else None,
+                         right / counts[0] if counts[0] else None, score, setting == best[1]))
+        return best
+
+    best = try_all(0, [{}], (-1.0, {}))
+    number, before = 0, -1.0
+    while best[0] > before:
+        before = best[0]
+        for threshold, values in thresholds.items():
+            number += 1
+            best = try_all(number, [{**best[1], threshold: v} for v in values], best)
+    return rows
+
+
+def tune_detectors(features: DataFrame, labels: DataFrame, thresholds: dict[str, dict[str, tuple]] = THRESHOLDS) -> DataFrame:
+    """:func:`tune_thresholds` for several detectors, as one report.
+
+    Only inspected transactions are scored. Where suspicious ones were inspected more often than
+    others, precision is higher than it would be over the whole ledger.
+    """
+    sample = inspected(features, labels).persist()
+    try:
+        rows = [row for name, values in thresholds.items() for row in tune_thresholds(sample, name, values)]
+    finally:
+        sample.unpersist()
+    return features.sparkSession.createDataFrame(
+        rows, "detector string, round int, setting string, matches bigint, precision double, recall double, f1 double, best boolean")

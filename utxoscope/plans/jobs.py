@@ -235,16 +235,6 @@ def variation_form_comparison(spark: SparkSession, ledger_dir: str) -> DataFrame
     return study.variation_form_comparison(_ledger(spark, ledger_dir))
 
 
-def study_detector_names() -> tuple[str, ...]:
-    return tuple(det.SERIES_NAMES[n] for n in det.STUDY_DETECTORS)
-
-
-def period_length_default() -> int:
-    return DEFAULT_PERIOD_LENGTH
-
-
-# ---- multisig, diagnostics and reports -------------------------------------------------
-
 def multisig_2of2(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Outpoints recognised as bare 2-of-2 multisig, by locking or unlocking script."""
     from utxoscope.operators.multisig import multisig_outpoints
@@ -415,10 +405,20 @@ def adoption_approx(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def detector_tuning(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Successive stealth rules (any carrier, 6a26 prefix, exact marker shapes) compared round by round."""
-    from utxoscope.operators.tuning import stealth_rounds, tuning_rounds
+    """Thresholds of three detectors, moved round by round to what fits the inspected transactions best."""
+    from utxoscope.operators.tuning import tune_detectors
+    ledger = _ledger(spark, ledger_dir)
+    labels = spark.read.parquet(f"{ledger_dir}/tx_labels.parquet")
+    return tune_detectors(transaction_features(ledger, placement.grid_for(ledger)), labels)
+
+
+def stealth_rule_rounds(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Successive stealth rules (any carrier, 6a26 prefix, exact marker shapes), scored on inspected transactions."""
+    from utxoscope.operators.tuning import inspected, stealth_rounds, tuning_rounds
     ledger = _ledger(spark, ledger_dir)
-    return tuning_rounds(transaction_features(ledger, placement.grid_for(ledger)), stealth_rounds())
+    labels = spark.read.parquet(f"{ledger_dir}/tx_labels.parquet")
+    sample = inspected(transaction_features(ledger, placement.grid_for(ledger)), labels)
+    return tuning_rounds(sample, stealth_rounds(), F.col("protocol") == "stealth")
 
 
 def address_reuse_by_period(spark: SparkSession, ledger_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ table lacking a schema column in both spellings is refused.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,24 +112,20 @@ def ingest_ledger(spark: SparkSession, raw_dir: str, out_dir: str, quarantine_di
                   fmt: str = "parquet", csv_options: dict[str, str] | None = None) -> DataFrame:
     """Write clean Parquet tables and quarantined rows; return the per-table counts.
 
-    Each table is validated once and the validated rows are stored; the clean
-    table, the quarantine and the counts are all derived from that stored copy.
+    The counts are read from what was stored, and from the dump for the rows read.
     """
-    results = []
+    counts = []
     for table in LEDGER_TABLES:
-        cols = [n for n, _ in SCHEMAS[table]]
-        staged_path = os.path.join(quarantine_dir, f"_validated_{table}")
-        validate(read_raw(spark, raw_dir, table, fmt, csv_options), table).write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        (staged.filter(F.col("reason") == "").select(*cols).dropDuplicates()
-         .write.mode("overwrite").parquet(os.path.join(out_dir, f"{table}.parquet")))
-        (staged.filter(F.col("reason") != "")
-         .write.mode("overwrite").parquet(os.path.join(quarantine_dir, table)))
-        results.append(ingest_counts(staged, table))
-    out = results[0]
-    for frame in results[1:]:
-        out = out.unionByName(frame)
-    return out
+        raw = read_raw(spark, raw_dir, table, fmt, csv_options)
+        checked = validate(raw, table)
+        clean, rejected = os.path.join(out_dir, f"{table}.parquet"), os.path.join(quarantine_dir, table)
+        checked.filter(F.col("reason") == "").drop("reason").distinct().write.mode("overwrite").parquet(clean)
+        checked.filter(F.col("reason") != "").write.mode("overwrite").parquet(rejected)
+        for name, rows in (("rows_read", raw), ("rows_kept", spark.read.schema(checked.drop("reason").schema).parquet(clean)),
+                           ("rows_rejected", spark.read.schema(checked.schema).parquet(rejected))):
+            counts.append(rows.agg(F.lit(table).alias("table_name"), F.lit(name).alias("count"), F.count("*").alias("rows")))
+    totals = reduce(DataFrame.unionByName, counts).groupBy("table_name").pivot("count", COUNT_COLUMNS[1:]).agg(F.first("rows"))
+    return totals.select(*COUNT_COLUMNS)
 
 
 def ingest_csv(spark: SparkSession, raw_dir: str, out_dir: str, quarantine_dir: str,

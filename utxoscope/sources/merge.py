@@ -1,55 +1,39 @@
-"""Upsert parsed output batches into the stored output table, keyed by outpoint.
-
-The stored table is partitioned by a hash bucket of the outpoint. Merging a
-batch rewrites only the buckets the batch touches: the stored rows of those
-buckets minus the outpoints the batch brings, plus the batch's rows (one per
-outpoint). The merged buckets are checkpointed to the cluster's checkpoint
-folder before the dynamic partition overwrite, because they are read from the
-very partitions being replaced. Re-applying a batch, or re-running a merge
-that stopped midway, yields the same table: the result depends only on the
-set of rows seen, not on the split into batches or their order.
+"""Merge parsed output batches into a stored output table, keyed by outpoint.
+
+An outpoint never changes once it is on the chain, so merging means appending the outpoints that the
+table does not have yet. Files written earlier are never touched, and a batch costs one pass over the
+stored keys. A merge that stopped at any moment leaves some of its rows or none; running it again
+adds the others. Only one merge at a time may write to a table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from utxoscope.session import checkpoint_dir
 from utxoscope.sources.ledger import SCHEMAS, canonical_select
 from utxoscope.sources.paths import path_exists
 
 KEYS = ["txid", "output_index"]
-DEFAULT_BUCKETS = 64
-
 
-def outpoint_bucket(buckets: int):
-    return F.pmod(F.xxhash64("txid", "output_index"), F.lit(buckets)).cast("int")
 
+def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose keys are not in ``stored``.
 
-def _prepare(batch: DataFrame, buckets: int) -> DataFrame:
-    return (canonical_select(batch, "tx_out").dropDuplicates(KEYS)
-            .withColumn("bucket", outpoint_bucket(buckets)))
+    The stored keys are first cut down to those that occur in ``rows``; for a small batch that is a
+    broadcast join, so the stored table is scanned but not shuffled.
+    """
+    met = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    return rows.join(met, keys, "left_anti")
 
 
-def merge_outputs(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``batch`` (tx_out rows in either spelling) into the table at ``table_path``."""
-    rows = _prepare(batch, buckets)
-    if not path_exists(spark, table_path):
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
-        return
-    if not checkpoint_dir(spark):
-        raise ValueError("merge_outputs needs spark.checkpoint.dir set to shared storage")
-    stored = spark.read.parquet(table_path)
-    touched = rows.select("bucket").distinct()   # at most ``buckets`` rows
-    current = stored.join(F.broadcast(touched), "bucket", "left_semi")
-    merged = (current.join(rows.select(*KEYS, "bucket"), [*KEYS, "bucket"], "left_anti")
-              .unionByName(rows.select(*current.columns)))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+def merge_outputs(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Add the outputs in ``batch`` (tx_out rows in either spelling) that the table at ``table_path`` lacks."""
+    rows = canonical_select(batch, "tx_out").dropDuplicates(KEYS)
+    if path_exists(spark, table_path):
+        rows = unseen(rows, read_outputs(spark, table_path), KEYS)
+    rows.write.mode("append").parquet(table_path)
 
 
 def read_outputs(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table under canonical tx_out columns."""
-    return spark.read.parquet(table_path).select(*[n for n, _ in SCHEMAS["tx_out"]])
+    """The merged table under canonical tx_out columns; empty where a first merge stopped before storing a row."""
+    return spark.read.schema(", ".join(f"{n} {t}" for n, t in SCHEMAS["tx_out"])).parquet(table_path)

@@ -9,12 +9,14 @@ order; ``blocks`` is read whole and anchors the grid. Each micro-batch:
    placement, input or output rows, and those spending an outpoint that just
    arrived (an input that came before the output it spends resolves now);
 3. finds the periods where those transactions are placed and recomputes the
-   detector counts of exactly those periods from the stores, with the same
-   feature plan as the batch study;
+   detector counts of exactly those periods, with the same feature plan as the
+   batch study, from the stored inputs and outputs that their transactions need;
 4. replaces those periods in the per-period count table.
 
-The series are read from the count table. After all rows have arrived the
-result equals the batch ``adoption_study``.
+Transactions whose block is not known yet are noted, and counted when the
+stream is next started with a ``blocks`` table that has it. The series are read
+from the count table. After all rows have arrived the result equals the batch
+``adoption_study``.
 """
 
 from __future__ import annotations
@@ -55,38 +57,44 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
     side = bounded_broadcast(blocks.select("block_hash", "height"), grid.block_rows, MAX_BROADCAST_BLOCKS)
     paths = {t: store_path(state_dir, t) for t in STREAMED}
     counts_path = store_path(state_dir, "period_counts")
+    waiting_path = store_path(state_dir, "waiting")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for table in STREAMED:
-                rows = batch.filter(F.col("_table") == table).select(*[n for n, _ in SCHEMAS[table]])
+            arrived = {t: batch.filter(F.col("_table") == t).select(*[n for n, _ in SCHEMAS[t]]) for t in STREAMED}
+            for table, rows in arrived.items():
                 write_batch(rows, paths[table], batch_id)
-            txs, tx_in, tx_out = (read_store(spark, paths[t], _schema(t)) for t in STREAMED)
-            new_outpoints = (batch.filter(F.col("_table") == "tx_out")
-                             .select(F.col("txid").alias("prev_txid"), F.col("output_index").alias("prev_index")))
-            changed = batch.select("txid")
-            if tx_in is not None:
-                spenders = tx_in.join(new_outpoints, ["prev_txid", "prev_index"], "left_semi").select("txid")
-                changed = changed.unionByName(spenders)
-            if txs is None:
-                return
-            placed = txs.join(side, "block_hash", "inner")
-            touched = [r[0] for r in (placed.join(changed.distinct(), "txid", "left_semi")
-                                      .select(grid.start(F.col("height"))).distinct().collect())]
-            if not touched:
-                return
-            in_periods = placed.filter(grid.start(F.col("height")).isin(touched)).select("txid", "block_hash")
-            empty_in = spark.createDataFrame([], _schema("tx_in"))
-            empty_out = spark.createDataFrame([], _schema("tx_out"))
-            view = Ledger(blocks=blocks, txs=in_periods.withColumn("lock_time", F.lit(0).cast("bigint")),
-                          tx_in=tx_in if tx_in is not None else empty_in,
-                          tx_out=tx_out if tx_out is not None else empty_out)
-            counts = study_counts(view, grid).withColumn("period", F.col("start_block"))
-            overwrite_partitions(counts, counts_path, "period")
+            write_batch(arrived["txs"].join(side, "block_hash", "left_anti"), waiting_path, batch_id)
+            new_outpoints = arrived["tx_out"].select(F.col("txid").alias("prev_txid"),
+                                                     F.col("output_index").alias("prev_index"))
+            spenders = (read_store(spark, paths["tx_in"], _schema("tx_in"))
+                        .join(new_outpoints, ["prev_txid", "prev_index"], "left_semi").select("txid"))
+            recount(batch.select("txid").unionByName(spenders))
         finally:
             batch.unpersist()
 
+    def recount(changed: DataFrame) -> None:
+        """Renew the counts of every period in which a transaction of ``changed`` is placed."""
+        txs, tx_in, tx_out = (read_store(spark, paths[t], _schema(t)) for t in STREAMED)
+        placed = txs.join(side, "block_hash").withColumn("period", grid.start(F.col("height")))
+        # At most one number for each period of the grid.
+        touched = [r[0] for r in placed.join(changed.distinct(), "txid", "left_semi").select("period").distinct().collect()]
+        if not touched:
+            return
+        members = placed.filter(F.col("period").isin(touched)).select(*txs.columns)
+        ids = members.select("txid").distinct()
+        inputs = tx_in.join(ids, "txid", "left_semi")
+        # Their own outputs and those that they spend.
+        needed = ids.unionByName(inputs.select(F.col("prev_txid").alias("txid"))).distinct()
+        view = Ledger(blocks=blocks, txs=members, tx_in=inputs, tx_out=tx_out.join(needed, "txid", "left_semi"))
+        counts = study_counts(view, grid).withColumn("period", F.col("start_block"))
+        overwrite_partitions(counts.filter(F.col("period").isin(touched)), counts_path, "period")
+
+    waiting = read_store(spark, waiting_path, _schema("txs"))
+    if waiting is not None:
+        recount(waiting.select("txid"))
+
     streams = []
     for table in STREAMED:
         reader = spark.readStream.schema(_schema(table))

@@ -3,42 +3,39 @@
 One stream per table. Each micro-batch validates its rows with the batch
 rules, stores the rejected rows with their reason and the batch's read and
 reject tallies under its batch id, and appends the passing rows that the clean
-table does not hold yet. The clean table is partitioned by a hash bucket of the
-whole row, so the duplicate check reads only the buckets the batch touches.
+table does not hold yet, in one partition of their own. A small batch is
+broadcast for that comparison, so the clean table is scanned but not shuffled.
 A replayed batch replaces its own partitions and excludes them from the
 duplicate check, so a restart never reads a file twice nor stores a row twice.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from utxoscope.sources.ingest import LEDGER_TABLES, validate, with_empty_scripts
 from utxoscope.sources.ledger import SCHEMAS
+from utxoscope.sources.merge import unseen
 from utxoscope.sources.paths import path_exists
 from utxoscope.streaming.stores import store_path, write_batch
 
-ROW_BUCKETS = 64
-
 
 def _read_clean(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """The clean table, which has no files yet when every row so far was rejected."""
-    schema = ", ".join(f"{n} {t}" for n, t in (*SCHEMAS[table], ("bucket", "int"), ("batch_id", "int")))
+    schema = ", ".join(f"{n} {t}" for n, t in (*SCHEMAS[table], ("batch_id", "int")))
     return spark.read.schema(schema).parquet(store_path(state_dir, f"clean/{table}"))
 
 
 def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schema: str, state_dir: str,
-                        checkpoint_location: str, fmt: str = "parquet", buckets: int = ROW_BUCKETS,
+                        checkpoint_location: str, fmt: str = "parquet",
                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting files of one table; ``raw_schema`` is the dump's schema (either spelling)."""
     if table not in LEDGER_TABLES:
         raise ValueError(f"unknown table {table!r}")
-    cols = [n for n, _ in SCHEMAS[table]]
+    # Compared as one struct, a row without an address equals its stored copy.
+    row = F.struct(*[n for n, _ in SCHEMAS[table]]).alias("row")
     clean_path = store_path(state_dir, f"clean/{table}")
     quarantine_path = store_path(state_dir, f"quarantine/{table}")
     tally_path = store_path(state_dir, f"tallies/{table}")
@@ -50,16 +47,11 @@ def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schem
             write_batch(checked.agg(F.count(F.lit(1)).alias("rows_read"),
                                     F.count_if(F.col("reason") != "").alias("rows_rejected")),
                         tally_path, batch_id)
-            fresh = (checked.filter(F.col("reason") == "").select(*cols).dropDuplicates()
-                     .withColumn("bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")))
+            fresh = checked.filter(F.col("reason") == "").select(row).distinct()
             if path_exists(spark, clean_path):
                 stored = _read_clean(spark, state_dir, table).filter(F.col("batch_id") != batch_id)
-                touched = fresh.select("bucket").distinct()   # at most ``buckets`` rows
-                stored = stored.join(F.broadcast(touched), "bucket", "left_semi")
-                # Null-safe, so that a row without an address meets its stored copy.
-                same = reduce(and_, (fresh[c].eqNullSafe(stored[c]) for c in ("bucket", *cols)))
-                fresh = fresh.join(stored, same, "left_anti")
-            write_batch(fresh, clean_path, batch_id, extra_partitions=("bucket",))
+                fresh = unseen(fresh, stored.select(row), ["row"])
+            write_batch(fresh.select("row.*"), clean_path, batch_id)
         finally:
             checked.unpersist()
 
