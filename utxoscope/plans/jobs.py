@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxoscope.functions.periods import DEFAULT_PERIOD_LENGTH
 from utxoscope.operators import detectors as det
 from utxoscope.operators import placement, series, spends, study
 from utxoscope.functions.stats import weighted_variation
@@ -439,3 +438,27 @@ def coinswap_documented(spark: SparkSession, ledger_dir: str, max_gap: int = 10)
     from utxoscope.operators.swap_pairing import swap_matches
     ledger = _ledger(spark, ledger_dir)
     return custom_detector(ledger, "coinswap_documented", swap_matches(ledger, max_gap)).drop("detector")
+
+
+# ---- what happens to coins ----------------------------------------------------------------
+
+def spent_coin_age(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per period, how long coins rested before CoinJoins and other transactions spent them."""
+    from utxoscope.operators import coins
+    ledger = _ledger(spark, ledger_dir)
+    return coins.spent_coin_age(ledger, placement.grid_for(ledger))
+
+
+def postmix_spending(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per period, what becomes of the outputs of CoinJoins."""
+    from utxoscope.operators import coins
+    ledger = _ledger(spark, ledger_dir)
+    return coins.postmix_spending(ledger, placement.grid_for(ledger))
+
+
+def corrected_adoption(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The four series after removing matches that merely embed data, inscriptions included."""
+    from utxoscope.operators import coins
+    ledger = _ledger(spark, ledger_dir)
+    witnesses = spark.read.parquet(f"{ledger_dir}/tx_witness.parquet")
+    return coins.corrected_adoption(ledger, witnesses, placement.grid_for(ledger))
