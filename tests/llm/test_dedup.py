@@ -97,3 +97,24 @@ def test_repeated_passages_stay_at_their_first_place(spark):
     rows = [(1, f"a\n{passage}\nb", ""), (2, f"{passage}\nc", ""), (3, "p1\np2", ""), (4, "\n\n\n\n", ""), (5, "\n\n\n", ""), (6, None, ""), (7, "q\nq\nq\nq\nq", "")]
     found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("c", 4), 3: ("p1\np2", 0), 4: ("\n\n\n\n", 0), 5: ("\n\n\n", 0), 6: (None, 0), 7: ("q", 4)}
+
+
+def test_long_passages_within_lines_and_short_texts_are_found(spark):
+    """Made-up sentences; the shared passages have over 50 words."""
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    one, two = f"{words('a', 60)}.", f"{words('b', 30)}. {words('c', 30)}!"
+    several = " ".join(f"{words(x, 18)}." for x in "def")
+    rows = [
+        (1, f"Some text that comes first.\n{one}\nx"), (2, f"y\n{one}\nAnother text that comes after it."),
+        (3, f"u\n{two}\nv"), (4, f"w\n{two}\nz"),
+        (5, f"This opens the first text here. {several} And this ends it."), (6, f"That opens the second one here. {several} Or that ends it.\nlast"),
+        (7, "a whole text"), (8, "a whole text"), (9, "two\nlines"), (10, "two\nlines"), (11, "two\nlines\nmore"),
+        (12, "It is by J. R. R. Tolkien."), (13, "Also by J. R. R. Tolkien."),
+    ]
+    docs = spark.createDataFrame([(*r, "") for r in rows], SCHEMA)
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    changed = {
+        2: ("y\nAnother text that comes after it.", 3, 1), 4: ("w\nz", 3, 1), 8: ("", 1, 1), 10: ("", 2, 2),
+        6: ("That opens the second one here. Or that ends it.\nlast", 2, 0),
+    }
+    assert found == {i: (t, t.count("\n") + 1, 0) for i, t in rows} | changed
