@@ -79,6 +79,16 @@ def test_dropping_keeps_one_row_of_repeated_rows_and_all_columns(spark):
         assert sorted(r.text or "" for r in left.collect()) == ["", "alone", "same"]
 
 
+def test_dropping_keeps_different_texts_without_an_id_or_under_the_same(spark):
+    texts = [" ".join(f"{x}{k}" for k in range(12)) for x in "abcdef"]
+    rows = [(None, texts[0], ""), (None, texts[1], ""), (None, texts[1], ""), (7, texts[2], ""), (7, texts[3], ""), (7, texts[4], ""), (9, texts[4], ""), (3, texts[5], ""), (7, texts[5], "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        assert sorted(r.text for r in drop(docs).collect()) == texts
+    alike = [(i, f"{texts[0]} {texts[1]} {texts[2]} {end}", "") for i, end in ((None, "x"), (None, "y"), (5, "x"), (5, "z"))]
+    assert drop_near_duplicates(spark.createDataFrame(alike, SCHEMA)).count() == 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for job in (exact_duplicates, near_duplicates, remove_repeated_lines):

@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from utxoscope.llm.selection import only_ids
+from utxoscope.llm.selection import only_rows
 from utxoscope.llm.storage import stored
 
 _NAMED = "doc_id bigint, text_hash bigint, place bigint, blocks bigint, name bigint, edge binary"
@@ -86,6 +86,10 @@ def _named_texts(docs: DataFrame, block_bytes: int) -> DataFrame:
     return whole.union(level.select("doc_id", "text_hash", "blocks", "name")).distinct()
 
 
+def _sha256() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
 def exact_duplicates(docs: DataFrame, block_bytes: int = 32_768) -> DataFrame:
     """Group equal texts: one row per row of ``docs`` (``doc_id`` bigint, ``text``).
 
@@ -95,7 +99,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 32_768) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     names = _named_texts(docs, block_bytes)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sha256().alias("text_sha256"))
     here = rows.join(names.withColumnsRenamed({"doc_id": "named_id", "text_hash": "named_hash"}), F.col("doc_id").eqNullSafe(F.col("named_id")) & (F.col("text_hash") == F.col("named_hash")))
     here = stored(here.select("doc_id", "text_sha256", "blocks", "name"))
     groups = here.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -104,4 +108,4 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 32_768) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps: one row for each different text, all columns."""
-    return only_ids(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    return only_rows(docs, exact_duplicates(docs).where("kept").select("doc_id", "text_sha256"), _sha256())

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from utxoscope.llm.components import connected_components
 from utxoscope.llm.fingerprints import mixed, shingle_set
-from utxoscope.llm.selection import only_ids
+from utxoscope.llm.selection import only_rows
 from utxoscope.llm.storage import stored
 
 SLOTS, BANDS, BAND_SLOTS = 256, 42, 6
@@ -158,25 +158,15 @@ def _pivot_order() -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in _ORDERS]), (F.col("band").bitwiseAND(7) + 1).cast("int"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group near-duplicate documents: one row per row of ``docs`` (``doc_id`` bigint, ``text``).
-
-    Returns ``doc_id, n_shingles, component_id, kept``. ``n_shingles`` is the number of distinct
-    runs of ``words`` words (A-Z lower-cased); a shorter text has one, its whole word sequence.
-    Documents are linked when ``100 * common >= percent * all``. ``component_id`` is the smallest
-    ``doc_id`` of the group and ``kept`` marks it.
-
-    A null text, or one without words, has no shingles and is a group of its own. Repeated rows
-    are returned as often as given, in one group. A null ``doc_id`` never names a group that has
-    another id. Other columns are ignored; an empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id, first_hash``: the last two are the id and text that stand for the group."""
     sketches = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketcher(words)(F.col("text")).alias("s")).select("doc_id", "text_hash", "s.*")
     )
     same = ["set_a", "set_b", "n_shingles"]
     nodes = stored(
         sketches.where("n_shingles > 0").groupBy(*same)
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.min("doc_id").alias("smallest"), F.first(F.struct("n_shingles", *BITS)).alias("set"), F.first("bands").alias("bands"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("sample"), F.first(F.struct("n_shingles", *BITS)).alias("set"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
@@ -225,16 +215,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if not more.isEmpty():
         roots = connected_components(roots.union(more))
 
-    named = nodes.join(roots, "node", "left").select(*same, "smallest", F.coalesce("root", "node").alias("root"))
-    least = named.groupBy("root").agg(F.min("smallest").alias("component"))
-    groups_of_sets = named.join(least, "root").select(*same, "component")
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    named = nodes.join(roots, "node", "left").select(*same, "sample", F.coalesce("root", "node").alias("root"))
+    least = named.groupBy("root").agg(F.min("sample").alias("first"))
+    groups_of_sets = named.join(least, "root").select(*same, "first")
+    first = F.when(F.col("n_shingles") > 0, F.struct("first.doc_id", "first.text_hash")).otherwise(F.struct("doc_id", "text_hash"))
     return (
-        sketches.select("doc_id", *same).join(groups_of_sets, same, "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        sketches.select("doc_id", "text_hash", *same).join(groups_of_sets, same, "left")
+        .select("doc_id", "text_hash", "n_shingles", first["doc_id"].alias("component_id"), first["text_hash"].alias("first_hash"))
     )
 
 
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group near-duplicate documents: one row per row of ``docs`` (``doc_id`` bigint, ``text``).
+
+    Returns ``doc_id, n_shingles, component_id, kept``. ``n_shingles`` is the number of distinct
+    runs of ``words`` words (A-Z lower-cased); a shorter text has one, its whole word sequence.
+    Documents are linked when ``100 * common >= percent * all``. ``component_id`` is the smallest
+    ``doc_id`` of the group and ``kept`` marks it.
+
+    A null text, or one without words, has no shingles and is a group of its own. Repeated rows
+    are returned as often as given, in one group. A null ``doc_id`` never names a group that has
+    another id. Other columns are ignored; an empty table gives an empty result.
+    """
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return _grouped(docs, words, percent).select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicates` keeps: one document of each group, all columns."""
-    return only_ids(docs, near_duplicates(docs, words, percent).where("kept").select("doc_id"))
+    """One document of each group that :func:`near_duplicates` finds, with all columns, also where ids are missing or repeated."""
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))
+    return only_rows(docs, _grouped(docs, words, percent).where(first).select("doc_id", "text_hash"), F.xxhash64("text"))
