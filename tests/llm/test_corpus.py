@@ -59,6 +59,14 @@ def test_mix_comes_near_its_targets_and_repeats_rows(spark):
     assert mixed.count() == sum(r.times for r in found)
 
 
+def test_documents_without_an_id_are_drawn_separately(spark):
+    rows = [(None, f"t{i} " + "w " * (i % 7), "a", "n") for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = mix_sources(docs, lambda s: [1] * len(s)).collect()
+    assert abs(sum(r.taken for r in found) - found[0].target) <= 7
+    assert mixed_documents(docs, lambda s: [1] * len(s)).count() == sum(r.times for r in found)
+
+
 def test_quality_measures_and_bad_sources(spark):
     good = " ".join(f"w{k}" for k in range(60))
     rows = [(k, good, "good", "") for k in range(30)] + [(100 + k, "too short", "bad", "") for k in range(30)]

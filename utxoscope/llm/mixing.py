@@ -38,8 +38,8 @@ def water_fill(sizes: Sequence[float], weights: Sequence[float], total: float, e
 
 
 def _order(seed: int) -> Column:
-    """A document's place in its source, from 0 to 2**63."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    """A document's place in its source, from 0 to 2**63; the text tells documents without an id apart."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
 
 
 def _recipe(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], share: float, epochs: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -70,8 +70,10 @@ def _recipe(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]
     cuts = last.groupBy("name", "part", "slice", "before").agg(F.max(F.when(fits, F.col("key"))).alias("key"), F.max(F.when(fits, F.col("upto"))).alias("upto"))
     cuts = stored(cuts.select("name", F.coalesce("key", low - 1).alias("cut"), (F.col("part") - F.coalesce("upto", "before")).alias("gap")))
     miss = F.abs(F.col("size") - F.col("gap"))
+    # Rows with the same key are taken together, so their words count together.
     extra = (
         sizes.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("name"))).where((F.col("key") > F.col("cut")) & (miss < F.col("gap")))
+        .groupBy("name", "gap", "key").agg(F.sum("size").alias("size")).where(miss < F.col("gap"))
         .groupBy("name").agg(F.min(F.struct(miss.alias("miss"), "key")).alias("best")).select(F.col("name").alias("extra_name"), F.col("best.key").alias("extra"))
     )
     return sizes, recipe.join(cuts.select(F.col("name").alias("cut_name"), "cut"), F.col("name").eqNullSafe(F.col("cut_name")), "left").join(extra, F.col("name").eqNullSafe(F.col("extra_name")), "left")
@@ -93,9 +95,9 @@ def mix_sources(
     the words of ``docs``. Returns ``doc_id, size, source, source_size, target, times, taken``:
     ``size`` in words, the source's words and target, the repetitions and the words they amount to.
 
-    The part of an epoch is a prefix of the source in an order set by ``seed`` and ``doc_id``, so
-    reruns agree, plus the one further document that brings the source nearest to its target. A
-    null text has size 0; a null source is a source like others; repeated ids are taken together.
+    The part of an epoch is a prefix of the source in an order set by ``seed``, ``doc_id`` and
+    ``text``, so reruns agree, plus the one further document that brings the source nearest to its target. A
+    null text has size 0; a null source is a source like others; repeated rows are taken together.
     Other columns are ignored. An empty table gives an empty result.
     """
     sizes, recipe = _recipe(docs, weigh, share, epochs, seed)
