@@ -13,7 +13,8 @@ from utxoscope.operators.custom import custom_detector, custom_period_metric
 from utxoscope.operators.features import transaction_features
 from utxoscope.operators.placement import grid_for
 from utxoscope.operators.study import detector_series
-from utxoscope.operators.tuning import stealth_rounds, tune_detectors, tuning_rounds
+from utxoscope.operators.tuning import inspected, stealth_rounds, tune_detectors, tuning_rounds
+from utxoscope.plans import jobs
 from utxoscope.sources.ledger import read_ledger
 
 SERIES = ["start_block", "end_block", "heuristic_count", "total_transactions", "avg_per_block",
@@ -71,6 +72,16 @@ def test_tuning_rounds_bookkeeping(ledger):
     assert rows[-1].matches == sum(r.heuristic_count for r in detector_series(ledger, "stealth").collect())
 
 
+def test_stealth_rounds_count_the_whole_ledger_and_score_inspected(spark, sf001, ledger):
+    features = transaction_features(ledger, grid_for(ledger))
+    rows = jobs.stealth_rule_rounds(spark, sf001).collect()
+    counts = ["matches", "carried", "added", "dropped"]
+    assert [[r[c] for c in counts] for r in rows] == [[r[c] for c in counts] for r in tuning_rounds(features, stealth_rounds()).collect()]
+    sample = inspected(features, spark.read.parquet(f"{sf001}/tx_labels.parquet"))
+    scored = tuning_rounds(sample, stealth_rounds(), F.col("protocol") == "stealth").collect()
+    assert [(r.precision, r.recall) for r in rows] == [(r.precision, r.recall) for r in scored]
+
+
 def test_tuning_finds_the_threshold_that_labels_imply(spark):
     """Made-up labels: transactions with six or more output addresses are CoinJoins."""
     b = LedgerBuilder()

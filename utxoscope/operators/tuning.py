@@ -5,7 +5,7 @@ report gives its matches over all periods and how they relate to the round
 before: carried (matched by both), added (new in this round) and dropped
 (matched only by the previous round). When a label column is supplied (for
 example from manual inspection), precision and recall of each round against it
-are reported as well. All rounds are evaluated in one aggregation.
+are reported as well, over the transactions that have a label. All rounds are evaluated in one aggregation.
 
 ``tune_detectors`` searches for better thresholds itself, round by round, against
 inspected transactions.
@@ -39,7 +39,8 @@ def tuning_rounds(features: DataFrame, rounds, label: Column | None = None) -> D
             aggs += [F.count_if(flag & prev).alias(f"c{i}"), F.count_if(flag & ~prev).alias(f"a{i}"),
                      F.count_if(~flag & prev).alias(f"d{i}")]
         if label is not None:
-            aggs.append(F.count_if(flag & F.coalesce(label, F.lit(False))).alias(f"t{i}"))
+            aggs += [F.count_if(flag & F.coalesce(label, F.lit(False))).alias(f"t{i}"),
+                     F.count_if(flag & label.isNotNull()).alias(f"i{i}")]
     if label is not None:
         aggs.append(F.count_if(F.coalesce(label, F.lit(False))).alias("labelled"))
     totals = features.agg(*aggs)
@@ -50,7 +51,7 @@ def tuning_rounds(features: DataFrame, rounds, label: Column | None = None) -> D
                   (F.col(f"a{i}") if i else F.col(f"m{i}")).alias("added"),
                   (F.col(f"d{i}") if i else F.lit(0).cast("bigint")).alias("dropped")]
         if label is not None:
-            fields += [F.try_divide(F.col(f"t{i}").cast("double"), F.col(f"m{i}").cast("double")).alias("precision"),
+            fields += [F.try_divide(F.col(f"t{i}").cast("double"), F.col(f"i{i}").cast("double")).alias("precision"),
                        F.try_divide(F.col(f"t{i}").cast("double"), F.col("labelled").cast("double")).alias("recall")]
         rows.append(F.struct(*fields))
     return totals.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
@@ -70,6 +71,12 @@ def inspected(features: DataFrame, labels: DataFrame) -> DataFrame:
     return features.join(labels.where("protocol is not null").select("txid", "protocol"), "txid")
 
 
+def with_label(features: DataFrame, labels: DataFrame, protocol: str) -> DataFrame:
+    """All ``features`` with ``label``: whether an inspector named ``protocol``, null for those not inspected."""
+    named = labels.where("protocol is not null").groupBy("txid").agg(F.bool_or(F.col("protocol") == protocol).alias("label"))
+    return features.join(named, "txid", "left")
+
+
 def tune_thresholds(sample: DataFrame, name: str, thresholds: dict[str, tuple]) -> list[tuple]:
     """Move one threshold of a detector after another to its best value on inspected transactions.
 

@@ -412,12 +412,12 @@ def detector_tuning(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def stealth_rule_rounds(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Successive stealth rules (any carrier, 6a26 prefix, exact marker shapes), scored on inspected transactions."""
-    from utxoscope.operators.tuning import inspected, stealth_rounds, tuning_rounds
+    """Successive stealth rules (any carrier, 6a26 prefix, exact marker shapes) over the ledger, scored where inspected."""
+    from utxoscope.operators.tuning import stealth_rounds, tuning_rounds, with_label
     ledger = _ledger(spark, ledger_dir)
     labels = spark.read.parquet(f"{ledger_dir}/tx_labels.parquet")
-    sample = inspected(transaction_features(ledger, placement.grid_for(ledger)), labels)
-    return tuning_rounds(sample, stealth_rounds(), F.col("protocol") == "stealth")
+    features = with_label(transaction_features(ledger, placement.grid_for(ledger)), labels, "stealth")
+    return tuning_rounds(features, stealth_rounds(), F.col("label"))
 
 
 def address_reuse_by_period(spark: SparkSession, ledger_dir: str) -> DataFrame:
