@@ -136,3 +136,10 @@ def test_chat_round_trip_and_rewritten_history(spark):
     assert found[1].turns_sha256 == digest("user\n<|im_end|>\nassistant\nx\n\nassistant\nyé\nassistant\n\n")
     forgetful = lambda turns: "".join(f"[{role}]{text if role == 'user' or k == len(turns) - 1 else ''}" for k, (role, text) in enumerate(turns))
     assert locate_turns([("user", "a"), ("assistant", "thought"), ("user", "b")], forgetful)["rewritten_turns"] == [2]
+
+
+def test_turns_without_a_conversation_stand_alone(spark):
+    """Made-up turns."""
+    rows = [(None, 0, "user", "a"), (None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c"), (1, 1, "assistant", "d")]
+    found = format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").coalesce(1)).collect()
+    assert sorted((r.conv_id or 0, r.n_turns) for r in found) == [(0, 1), (0, 1), (0, 1), (1, 2)]

@@ -92,19 +92,21 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, le
     ``turns`` has ``conv_id`` (bigint), ``turn``, ``role`` and ``text``. Returns ``conv_id, n_turns,
     formatted`` and the arrays of :func:`locate_turns`, all positions in code points. Turns are
     ordered by ``turn``, null last, then role and text; a null role or text is empty; repeated rows
-    are turns of their own; rows without ``conv_id`` form one conversation. Rows are read in order,
-    so a task holds one conversation at a time; rendering takes time with the square of its turns.
+    are turns of their own; each row without ``conv_id`` is a conversation of its own. Rows are read in
+    order, so a task holds one conversation at a time; rendering takes time with the square of its turns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((c.as_py(), (r.as_py() or "", t.as_py() or "")) for b in batches for c, r, t in zip(b["conv_id"], b["role"], b["text"], strict=True))
-        for conv_id, own in groupby(rows, key=lambda x: x[0]):
-            conversation = [turn for _, turn in own]
+        for (conv_id, _), own in groupby(enumerate(rows), key=lambda x: (x[1][0], x[0] if x[1][0] is None else None)):
+            conversation = [turn for _, (_, turn) in own]
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, "n_turns": len(conversation), **locate_turns(conversation, template, learn_from)}], _FORMATTED)
 
-    ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    ordered = turns.where("conv_id is not null").repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
     arrays = ", ".join(f"{x} array<bigint>" for x in ("turn_starts", "loss_starts", "loss_ends", "rewritten_turns"))
-    return ordered.mapInArrow(run, f"conv_id bigint, n_turns bigint, formatted string, {arrays}")
+    # Rows without conv_id need no others, so they stay in the tasks that read them.
+    return ordered.union(turns.where("conv_id is null")).mapInArrow(run, f"conv_id bigint, n_turns bigint, formatted string, {arrays}")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
