@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from utxoscope.llm.chat_format import escape, format_conversations, locate_turns, read_back, unescape
 from utxoscope.llm.extraction import extract_pages, main_text, minimum_cut
 from utxoscope.llm.mixing import mix_sources, mixed_documents, water_fill
-from utxoscope.llm.packing import pack_documents
+from utxoscope.llm.packing import WordIds, pack_documents
 from utxoscope.llm.quality import judge_quality
 from utxoscope.llm.toxicity import drop_toxic, fit_toxicity
 from utxoscope.llm.url_rules import judge_urls
@@ -38,6 +39,17 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
         assert sum(r.length for r in own) <= 128
 
 
+def test_word_table_gives_the_tokenizers_ids():
+    """Made-up words: marks in a row, capitals whose small form ends in a combining mark, digits and letters mixed."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(8)
+    ids = WordIds(Path(path).read_text())
+    texts = ["foo).", "foo).,", "\u0130$", "(x).", "a.b.", "...", "5).", "\u00e9).", "e\u0301.", "A\u0301$."]
+    texts += ["".join(rng.choice("abZ\u00c9\u0130\u00df\u4e2d\u030119 .,;:!?%$&#*()[]-'\"/\n\t") for _ in range(rng.randrange(1, 25))) for _ in range(20_000)]
+    wrong = [t for t in texts if np.frombuffer(ids.of(t), "<u4").tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert not wrong
+
+
 def test_water_fill():
     assert water_fill([10, 10, 10], [3, 1, 2], 45, 2) == pytest.approx([20, 25 / 3, 50 / 3])
     assert water_fill([1, 1], [1, 1], 50, 2) == [2, 2]

@@ -33,9 +33,10 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, found once for each word.
 
     The tokenizer drops white space and never joins what it separates, so a text's ids are those of
-    its words in a row. It also parts letters from the marks after them, and takes capitals as
-    small letters; so ``Word,`` is found from ``word`` and the comma. Words of small letters skip
-    its normalizing steps, which would not change them. The table is emptied when it is full,
+    its words in a row. It also parts letters and digits from the marks after them, and takes capitals as
+    small letters; so ``Word,`` is found from ``word`` and the comma. Marks in a row may form one
+    token, so they are never parted. Words of small letters skip the normalizing steps, which would
+    not change them. The table is emptied when it is full,
     which affects speed only.
     """
 
@@ -50,7 +51,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(self.marks)
-        if stem and stem != word:
+        if stem != word and stem.lower()[-1:].isalnum():
             ids = self[stem] + self[word[len(stem) :]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
