@@ -16,6 +16,7 @@ from utxoscope.llm.mixing import mix_sources
 from utxoscope.llm.near_dedup import near_duplicates
 from utxoscope.llm.packing import pack_documents
 from utxoscope.llm.quality import judge_quality
+from utxoscope.llm.simhash_dedup import simhash_duplicates
 from utxoscope.llm.toxicity import fit_toxicity
 from utxoscope.llm.url_rules import judge_urls
 
@@ -99,3 +100,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are alike to 80 percent."""
     return near_duplicates(table(spark, sf_dir, "documents"), words=2)
+
+
+def fingerprint_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return simhash_duplicates(table(spark, sf_dir, "documents"))
