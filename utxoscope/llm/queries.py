@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from utxoscope.llm.line_dedup import remove_repeated_lines
 from utxoscope.llm.mixing import mix_sources
 from utxoscope.llm.near_dedup import near_duplicates
 from utxoscope.llm.packing import pack_documents
+from utxoscope.llm.periodic_runs import collapse_runs
 from utxoscope.llm.quality import judge_quality
 from utxoscope.llm.simhash_dedup import simhash_duplicates
 from utxoscope.llm.toxicity import fit_toxicity
@@ -105,3 +107,20 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
     return simhash_duplicates(table(spark, sf_dir, "documents"))
+
+
+def _text_digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs every document has, the one with most repetitions, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs, keep_text=_text_digest)
+    more = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(run["start"], F.lit(","), run["length"], F.lit(","), run["period"], F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.col("text").alias("collapsed_sha256"),
+    )
