@@ -19,6 +19,7 @@ from utxoscope.llm.packing import pack_documents
 from utxoscope.llm.periodic_runs import collapse_runs
 from utxoscope.llm.quality import judge_quality
 from utxoscope.llm.simhash_dedup import simhash_duplicates
+from utxoscope.llm.source_divergence import source_divergence
 from utxoscope.llm.toxicity import fit_toxicity
 from utxoscope.llm.url_rules import judge_urls
 
@@ -104,6 +105,11 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(table(spark, sf_dir, "documents"), words=2)
 
 
+def source_word_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How differently the sources of each language use its common words."""
+    return source_divergence(table(spark, sf_dir, "documents"))
+
+
 def fingerprint_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
     return simhash_duplicates(table(spark, sf_dir, "documents"))
