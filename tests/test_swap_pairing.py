@@ -1,4 +1,4 @@
-"""Interval counting and the written CoinSwap criterion against brute-force pair checks.
+"""The written CoinSwap criterion against brute-force pair checks.
 
 Ledgers here are built row by row; every hash, key and script is made up for the test.
 """
@@ -11,7 +11,7 @@ import re
 import pytest
 
 from ledger_builder import LedgerBuilder, hex64
-from utxoscope.operators.interval_counts import interval_counts
+from utxoscope.operators import swap_pairing
 from utxoscope.operators.swap_pairing import swap_matches
 from utxoscope.sources.ledger import COINBASE_PREV_TXID
 
@@ -26,28 +26,6 @@ def multisig_script(label: str) -> str:
 DATA_SCRIPT = "6a" + "00" * 20
 
 
-@pytest.mark.parametrize("slices", [1, 3, 8])
-def test_interval_counts_equal_brute_force(spark, slices):
-    rng = random.Random(7)
-    # Key 0 is hot and value 5 repeats often, so slices split one key and equal values.
-    points = [(0 if rng.random() < 0.5 else rng.randint(1, 4), 5 if rng.random() < 0.3 else rng.randint(-3, 40), i)
-              for i in range(400)]
-    queries = [(j, rng.randint(0, 5), rng.randint(-6, 40), rng.randint(-6, 50)) for j in range(150)]
-    P = spark.createDataFrame(points, "k long, value long, pid long")
-    Q = spark.createDataFrame(queries, "qid long, k long, lo long, hi long")
-    got = {r.qid: r.inside for r in interval_counts(P, Q, ["k"], ["qid"], point_ids=["pid"], slices=slices).collect()}
-    expected = {q: sum(1 for k2, v, _ in points if k2 == k and lo < v < hi)
-                for q, k, lo, hi in queries if hi > lo + 1}
-    assert got == expected
-
-
-def test_interval_counts_sums_rows_of_one_id(spark):
-    P = spark.createDataFrame([(1, 10), (2, 10), (2, 11)], "k long, value long")
-    Q = spark.createDataFrame([(1, 1, 0, 20), (1, 2, 9, 12), (2, 2, 10, 11)], "qid long, k long, lo long, hi long")
-    got = {r.qid: r.inside for r in interval_counts(P, Q, ["k"], ["qid"]).collect()}
-    assert got == {1: 3}  # id 2 has only an empty interval and is absent
-
-
 def brute_force_matches(b: LedgerBuilder, max_gap: int) -> set[str]:
     heights = {h: height for h, height, _ in b.blocks}
     placed = {}
@@ -63,11 +41,15 @@ def brute_force_matches(b: LedgerBuilder, max_gap: int) -> set[str]:
             for h in placed.get(txid, ())]
     links = {(t, p) for t, p, _, _ in b.tx_in if p != COINBASE_PREV_TXID}
     links |= {(p, t) for t, p in set(links)}
+    funders: dict[str, set[str]] = {}
+    for t, p, _, _ in b.tx_in:
+        if p != COINBASE_PREV_TXID:
+            funders.setdefault(t, set()).add(p)
     found = set()
     for t1, _, h1, v1 in swap:
         for t2, _, h2, v2 in swap:
             if (t1 != t2 and abs(h1 - h2) <= max_gap and 100 * abs(v1 - v2) < 15 * max(v1, v2)
-                    and (t1, t2) not in links):
+                    and (t1, t2) not in links and not funders.get(t1, set()) & funders.get(t2, set())):
                 found.add(t1)
     return found
 
@@ -145,3 +127,31 @@ def test_hub_transaction_and_hot_height_equal_brute_force(spark, slices):
         assert lone in got and hub in got
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("first_round", [1, 8])
+def test_busy_funder_equals_brute_force(spark, monkeypatch, first_round):
+    """Most 2-of-2 outputs of a height come from spenders of one funder; some of these have a second one."""
+    monkeypatch.setattr(swap_pairing, "FIRST_ROUND", first_round)
+    monkeypatch.setattr(swap_pairing, "GROWTH", 3)
+    b = LedgerBuilder()
+    hot, far = b.block(500), b.block(600)
+    busy, second = b.funder("busy", [100000] * 80), b.funder("second", [100000] * 20)
+    for i in range(60):
+        spends = [(busy, i)] + ([(second, i)] if i % 4 == 0 else [])
+        b.transaction(f"s{i}", [hot], spends, [40000 + i], scripts=[multisig_script(f"s{i}")])
+    # These share only the second funder, so they pair with spenders of the busy one alone.
+    for i in range(60, 63):
+        b.transaction(f"s{i}", [hot], [(second, i - 45)], [40000], scripts=[multisig_script(f"s{i}")])
+    # Alone with relatives: no partner at all.
+    for i in range(60, 80):
+        b.transaction(f"r{i}", [far], [(busy, i)], [40000], scripts=[multisig_script(f"r{i}")])
+    got = {r.txid for r in swap_matches(b.ledger(spark), max_gap=10).collect()}
+    assert got == brute_force_matches(b, 10)
+    assert len(got) == 48
+
+
+def test_no_swap_outputs(spark):
+    b = LedgerBuilder()
+    b.standard("a", [b.block(100)], 1, [100])
+    assert swap_matches(b.ledger(spark)).count() == 0

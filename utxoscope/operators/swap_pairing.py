@@ -10,48 +10,42 @@ together in unrelated transactions. The criterion made exact here:
 * two swap outputs *pair* when their transactions differ, their heights are at
   most ``max_gap`` apart and their values are within 15 percent of the larger
   one: ``100 * |a - b| < 15 * max(a, b)``, in integers ``17 * max < 20 * min``;
-* two transactions are *connected* when either spends an output of the other
-  (one hop of the spend graph, in either direction);
+* two transactions are *connected* when either spends an output of the other, or both spend outputs
+  of the same transaction (coinbase inputs spend none);
 * a transaction matches when one of its swap outputs pairs with a swap output
   of a transaction it is not connected to. It counts in every period it is
   placed in, like every other detector.
 
-Nothing enumerates pairs. For each swap output ``o`` of transaction ``T``:
-
-``all(o)``    swap outputs pairing with ``o`` by height and value, ``o`` included;
-``linked(o)`` those among them created by ``T`` or by a transaction connected to ``T``.
-
-``o`` has an acceptable partner exactly when ``all(o) > linked(o)``. Both come
-from one call of ``interval_counts`` over three kinds of groups: every swap
-output (for ``all``), the outputs of one transaction (``own``) and, per
-transaction, copies of outputs of some of its neighbours (``pulled``). Each
-spend link is handled from the side with fewer swap outputs: the smaller
-side's outputs are copied into the larger side's ``pulled`` group, and the
-smaller side's queries are sent to the larger side's ``own`` group. Every
-neighbour is so counted once, and a link costs rows in proportion to the
-smaller of its two transactions, which keeps a hot transaction with many
-neighbours linear in its links.
+Call a transaction and those that fund it its *ties*. Two transactions are the same or connected
+exactly when they have a tie in common, so one list for each transaction decides both.
+
+The search needs one partner for each transaction, not all of them. Swap outputs are put into cells of
+neighbouring heights and similar values; partners are in the same or an adjacent cell. In each round
+a transaction is compared with a few outputs of these cells, in an order set by a hash, and only
+those without a partner so far go on to the next round, which compares more. One case would compare
+everything with everything: a busy funder whose spenders fill a cell. So each cell knows its most
+frequent tie, and who has that tie is compared only with outputs that lack it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from utxoscope.functions import scripts
-from utxoscope.operators.interval_counts import interval_counts
 from utxoscope.operators.multisig import multisig_outpoints
 from utxoscope.operators.placement import grid_for, tx_with_blocks
+from utxoscope.session import checkpointed
 from utxoscope.sources.ledger import COINBASE_PREV_TXID, Ledger
 
 DEFAULT_MAX_GAP = 10
 # Values a and b are within 15 percent of the larger one when 17 * max(a, b) < 20 * min(a, b).
 RATIO_LOW, RATIO_HIGH = 17, 20
 
-POINT = ["txid", "output_index", "height"]
-# Group roles: every swap output, one transaction's own outputs, neighbours' outputs copied in.
-ALL, OWN, PULLED = 0, 1, 2
+#: Outputs of a cell that the first round compares; each further round compares so many times more.
+FIRST_ROUND, GROWTH = 8, 16
 
 
 def swap_outputs(ledger: Ledger) -> DataFrame:
@@ -68,77 +62,64 @@ def swap_outputs(ledger: Ledger) -> DataFrame:
             .distinct())
 
 
-def spend_links(ledger: Ledger, txids: DataFrame) -> DataFrame:
-    """Distinct (txid, linked_txid) among ``txids`` where either spends the other, both directions."""
+def transaction_ties(ledger: Ledger, txids: DataFrame) -> DataFrame:
+    """Per txid the ties (itself and its funders) that it shares with another of ``txids``; no row without any."""
     ids = txids.select("txid").distinct()
-    spends = (ledger.tx_in.select("txid", "prev_txid")
-              .filter(F.col("prev_txid") != F.lit(COINBASE_PREV_TXID))
-              .filter(F.col("txid") != F.col("prev_txid"))
-              .join(ids, "txid", "left_semi")
-              .join(ids.withColumnRenamed("txid", "prev_txid"), "prev_txid", "left_semi"))
-    forward = spends.select("txid", F.col("prev_txid").alias("linked_txid"))
-    backward = spends.select(F.col("prev_txid").alias("txid"), F.col("txid").alias("linked_txid"))
-    return forward.unionByName(backward).distinct()
-
-
-def _bounds(value):
-    """Exclusive integer bounds of the values pairing with ``value``: floor(17v / 20), ceil(20v / 17).
-
-    Computed in decimals: a double loses the last digits of 17v above 2^53.
-    """
-    exact = value.cast("decimal(20,0)")
-    lo = F.floor(exact * RATIO_LOW / F.lit(RATIO_HIGH)).cast("bigint")
-    hi = F.ceil(exact * RATIO_HIGH / F.lit(RATIO_LOW)).cast("bigint")
-    return lo, hi
+    funders = (ledger.tx_in.select("txid", F.col("prev_txid").alias("tie"))
+               .filter(F.col("tie") != F.lit(COINBASE_PREV_TXID))
+               .join(ids, "txid", "left_semi"))
+    ties = funders.unionByName(ids.select("txid", F.col("txid").alias("tie"))).distinct()
+    shared = ties.groupBy("tie").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return ties.join(shared, "tie", "left_semi").groupBy("txid").agg(F.collect_set("tie").alias("ties"))
 
 
-def _near_heights(max_gap: int):
-    return F.explode(F.sequence(F.col("height") - max_gap, F.col("height") + max_gap)).alias("near_height")
+def _pairs(a: Column, b: Column) -> Column:
+    """Whether two values are within 15 percent; in decimals, as 20 times a value can exceed 64 bits."""
+    a, b = a.cast("decimal(20,0)"), b.cast("decimal(20,0)")
+    return F.greatest(a, b) * RATIO_LOW < F.least(a, b) * RATIO_HIGH
 
 
 def swap_matches(ledger: Ledger, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
     """Distinct txids meeting the written CoinSwap criterion."""
     if max_gap < 0:
         raise ValueError("max_gap must be at least 0")
-    # Every group below reads the swap outputs; keep one copy rather than rescanning the ledger.
-    points = swap_outputs(ledger).persist(StorageLevel.MEMORY_AND_DISK)
-
-    per_tx = points.groupBy("txid").agg(F.count(F.lit(1)).alias("own"))
-    sizes = per_tx.withColumnRenamed("txid", "linked_txid").withColumnRenamed("own", "linked_own")
-    # Both link directions below read these rows; one copy saves a second scan of tx_in.
-    links = (spend_links(ledger, per_tx).join(per_tx, "txid").join(sizes, "linked_txid")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    neighbour_smaller = ((F.col("linked_own") < F.col("own"))
-                         | ((F.col("linked_own") == F.col("own")) & (F.col("linked_txid") < F.col("txid"))))
-    pull = links.filter(neighbour_smaller).select("txid", "linked_txid")
-    push = links.filter(~neighbour_smaller).select("txid", "linked_txid")
-
-    def group_points(role: int, gtxid) -> DataFrame:
-        return points.select(F.lit(role).alias("role"), gtxid.alias("gtxid"), F.col("height").alias("near_height"),
-                             "value", F.col("txid").alias("src_txid"), "output_index")
-
-    pulled = (points.join(pull.withColumnRenamed("txid", "gtxid").withColumnRenamed("linked_txid", "txid"), "txid")
-              .select(F.lit(PULLED).alias("role"), "gtxid", F.col("height").alias("near_height"), "value",
-                      F.col("txid").alias("src_txid"), "output_index"))
-    group_rows = (group_points(ALL, F.lit("")).unionByName(group_points(OWN, F.col("txid")))
-                  .unionByName(pulled))
-
-    lo, hi = _bounds(F.col("value"))
-    base = points.select(*POINT, lo.alias("lo"), hi.alias("hi"), _near_heights(max_gap))
-    own_targets = F.array(
-        F.struct(F.lit(ALL).alias("role"), F.lit("").alias("gtxid"), F.lit(True).alias("is_all")),
-        F.struct(F.lit(OWN).alias("role"), F.col("txid").alias("gtxid"), F.lit(False).alias("is_all")),
-        F.struct(F.lit(PULLED).alias("role"), F.col("txid").alias("gtxid"), F.lit(False).alias("is_all")))
-    own_queries = (base.select("*", F.explode(own_targets).alias("_t"))
-                   .select(*POINT, "near_height", "lo", "hi", "_t.role", "_t.gtxid", "_t.is_all"))
-    pushed = (base.join(push, "txid")
-              .select(*POINT, "near_height", "lo", "hi", F.lit(OWN).alias("role"),
-                      F.col("linked_txid").alias("gtxid"), F.lit(False).alias("is_all")))
-    queries = own_queries.unionByName(pushed)
-
-    counts = interval_counts(group_rows, queries, keys=["role", "gtxid", "near_height"], ids=[*POINT, "is_all"],
-                             point_ids=["role", "gtxid", "near_height", "src_txid", "output_index"])
-    per_output = counts.groupBy(*POINT).agg(
-        F.sum(F.when(F.col("is_all"), F.col("inside")).otherwise(0)).alias("all"),
-        F.sum(F.when(~F.col("is_all"), F.col("inside")).otherwise(0)).alias("linked"))
-    return per_output.filter(F.col("all") > F.col("linked")).select("txid").distinct()
+    outputs = checkpointed(swap_outputs(ledger))
+    # A little wider than the ratio, so that rounding cannot move a partner beyond the next cell.
+    width = 1.0001 * math.log(RATIO_HIGH / RATIO_LOW)
+    cell = (F.floor(F.col("height") / (max_gap + 1)).alias("height_cell"), F.floor(F.log("value") / width).alias("value_cell"))
+    # A number from 0 to 1 that says when others are compared with the output.
+    turn = F.xxhash64("txid", "output_index", "height").bitwiseAND((1 << 52) - 1) / (1 << 52)
+    points = (outputs.join(transaction_ties(ledger, outputs), "txid", "left")
+              .select("txid", "height", "value", F.coalesce("ties", F.array().cast("array<string>")).alias("ties"),
+                      *cell, turn.alias("_turn")))
+    points = checkpointed(points)
+
+    keys = ["height_cell", "value_cell"]
+    sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    tied = points.select(*keys, F.explode("ties").alias("tie")).groupBy(*keys, "tie").agg(F.count(F.lit(1)).alias("_n"))
+    cells = checkpointed(sizes.join(tied.groupBy(*keys).agg(F.max_by("tie", F.struct("_n", "tie")).alias("common")), keys, "left"))
+
+    has_common = F.coalesce(F.array_contains("ties", F.col("common")), F.lit(False))
+    partners = points.join(cells, keys).select(
+        *keys, F.col("txid").alias("p_txid"), F.col("height").alias("p_height"), F.col("value").alias("p_value"),
+        F.col("ties").alias("p_ties"), (F.col("_turn") * F.col("size")).alias("_place"), has_common.alias("p_common"))
+    near = {k: F.explode(F.array(*[F.col(k) + step for step in (-1, 0, 1)])) for k in keys}
+    around = points.select("txid", "height", "value", "ties", near["height_cell"].alias("height_cell"), "value_cell")
+    waiting = around.withColumn("value_cell", near["value_cell"]).join(cells, keys).withColumn("is_common", has_common)
+
+    found, begin, end = None, 0, FIRST_ROUND
+    largest = cells.agg(F.max("size")).first()[0] or 0
+    while begin < largest:
+        compared = partners.filter((F.col("_place") >= begin) & (F.col("_place") < end))
+        hits = (waiting.join(compared, keys)
+                .filter((F.col("txid") != F.col("p_txid")) & ~(F.col("is_common") & F.col("p_common"))
+                        & (F.abs(F.col("height") - F.col("p_height")) <= max_gap) & _pairs(F.col("value"), F.col("p_value"))
+                        & ~F.arrays_overlap("ties", "p_ties"))
+                .select("txid").distinct())
+        found = checkpointed(hits if found is None else found.unionByName(hits))
+        begin, end = end, end * GROWTH
+        if begin < largest:
+            waiting = checkpointed(waiting.filter(F.col("size") > begin).join(found, "txid", "left_anti"))
+            if waiting.isEmpty():
+                break
+    return found if found is not None else outputs.select("txid").distinct()

@@ -3,7 +3,8 @@
 -- placed transaction without a data-carrier output (script starting 6a), at each of its heights.
 -- A transaction matches when one of its swap outputs pairs with a swap output of another
 -- transaction at most 10 heights away, within 15 percent of the larger value, where neither
--- transaction spends an output of the other. Pairs are listed explicitly here.
+-- transaction spends an output of the other and they spend no outputs of the same transaction.
+-- Pairs are listed explicitly here.
 WITH bounds AS (SELECT min(height) AS lo, max(height) AS hi FROM blocks),
 placed AS (
     SELECT t.txid, b.height, b.height - ((b.height - bounds.lo) % 1008) AS start_block
@@ -29,12 +30,19 @@ links AS (
     UNION
     SELECT prev_txid AS a, txid AS b FROM tx_in WHERE prev_txid <> repeat('0', 64)
 ),
+funders AS (SELECT DISTINCT txid, prev_txid FROM tx_in WHERE prev_txid <> repeat('0', 64)),
+relatives AS (
+    SELECT DISTINCT f.txid AS a, g.txid AS b
+    FROM funders f JOIN funders g USING (prev_txid)
+    WHERE f.txid IN (SELECT txid FROM swap) AND g.txid IN (SELECT txid FROM swap)
+),
 matched AS (
     SELECT DISTINCT x.txid
     FROM swap x JOIN swap y
       ON x.txid <> y.txid AND abs(x.height - y.height) <= 10
      AND 100 * abs(x.value - y.value) < 15 * greatest(x.value, y.value)
     WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.a = x.txid AND l.b = y.txid)
+      AND NOT EXISTS (SELECT 1 FROM relatives r WHERE r.a = x.txid AND r.b = y.txid)
 ),
 hits AS (SELECT DISTINCT p.start_block, p.txid FROM placed p JOIN matched USING (txid)),
 cnt AS (SELECT start_block, count(DISTINCT txid) AS c FROM hits GROUP BY start_block),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed ones; UTC keeps
@@ -41,16 +43,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the configured checkpoint folder; set ``fallback`` only when none is set.
+def shared_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, set for the session if it was not yet.
 
-    On a cluster the folder comes from ``spark.checkpoint.dir`` and must be shared
-    storage; the fallback exists for local runs and tests.
+    On a cluster it comes from ``spark.checkpoint.dir`` and must be storage that the driver and all
+    executors share. Only a local session gets a temporary folder when none is set; elsewhere that
+    is an error.
     """
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="utxoscope-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, where it outlives executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
