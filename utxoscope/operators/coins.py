@@ -10,12 +10,28 @@ from utxoscope.operators import detectors as det
 from utxoscope.operators.features import transaction_features
 from utxoscope.operators.placement import tx_with_blocks
 from utxoscope.operators.series import period_counts
+from utxoscope.operators.spends import is_coinbase
+from utxoscope.session import checkpointed
 from utxoscope.sources.ledger import Ledger
 
 #: Start of the envelope that holds an inscribed file in a revealed script.
 INSCRIPTION = "0063036f7264"
 
 
+def named_spends(ledger: Ledger) -> DataFrame:
+    """Distinct spends ``txid, output_index, spender`` by the outpoint they name.
+
+    Coinbase inputs, which all name the same one, spend nothing.
+    """
+    return (ledger.tx_in.filter(~is_coinbase(F.col("prev_txid"), F.col("prev_index")))
+            .select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"), F.col("txid").alias("spender")).distinct())
+
+
+def coinjoin_txids(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
+    """Distinct txids that look like CoinJoins in any period."""
+    return transaction_features(ledger, grid).filter(det.coinjoin()).select("txid").distinct()
+
+
 def spent_coin_age(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     """Per period and for CoinJoins and others: inputs spent, the median and the highest age in blocks.
 
@@ -24,12 +40,10 @@ def spent_coin_age(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     keeps a count for each different age, of which there are no more than blocks.
     """
     heights = tx_with_blocks(ledger).groupBy("txid").agg(F.min("height").alias("height"))
-    created = (ledger.tx_out.select("txid", "output_index").distinct().join(heights, "txid")
-               .toDF("prev_txid", "prev_index", "created"))
-    mixes = (transaction_features(ledger, grid).filter(det.coinjoin())
-             .select("txid", F.lit(True).alias("is_coinjoin")).distinct())
-    spends = (ledger.tx_in.select("txid", "prev_txid", "prev_index").distinct()
-              .join(created, ["prev_txid", "prev_index"]).join(heights, "txid").join(mixes, "txid", "left"))
+    created = ledger.tx_out.select("txid", "output_index").distinct().join(heights.withColumnRenamed("height", "created"), "txid")
+    mixes = coinjoin_txids(ledger, grid).select(F.col("txid").alias("spender"), F.lit(True).alias("is_coinjoin"))
+    spends = (named_spends(ledger).join(created, ["txid", "output_index"])
+              .join(heights.withColumnRenamed("txid", "spender"), "spender").join(mixes, "spender", "left"))
     age = F.col("height") - F.col("created")
     return (spends.groupBy(grid.start(F.col("height")).cast("bigint").alias("start_block"),
                            F.coalesce("is_coinjoin", F.lit(False)).alias("is_coinjoin"))
@@ -43,13 +57,11 @@ def postmix_spending(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     An output is remixed when another CoinJoin spends it, and merged when its spender also spends
     another output of the same CoinJoin, which tells that both have one owner.
     """
-    flagged = transaction_features(ledger, grid).select("start_block", "txid", det.coinjoin().alias("is_mix"))
+    flagged = checkpointed(transaction_features(ledger, grid).select("start_block", "txid", det.coinjoin().alias("is_mix")))
     mixes = flagged.filter("is_mix").select("start_block", "txid")
     ids = mixes.select("txid").distinct()
     outputs = ledger.tx_out.select("txid", "output_index").distinct().join(ids, "txid", "left_semi")
-    spends = (ledger.tx_in.select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"),
-                                  F.col("txid").alias("spender")).distinct()
-              .join(outputs, ["txid", "output_index"], "left_semi")
+    spends = (named_spends(ledger).join(outputs, ["txid", "output_index"], "left_semi")
               .withColumn("together", F.count(F.lit(1)).over(Window.partitionBy("txid", "spender")))
               .join(ids.select(F.col("txid").alias("spender"), F.lit(True).alias("by_mix")), "spender", "left"))
     fates = spends.groupBy("txid", "output_index").agg(

@@ -462,3 +462,26 @@ def corrected_adoption(spark: SparkSession, ledger_dir: str) -> DataFrame:
     ledger = _ledger(spark, ledger_dir)
     witnesses = spark.read.parquet(f"{ledger_dir}/tx_witness.parquet")
     return coins.corrected_adoption(ledger, witnesses, placement.grid_for(ledger))
+
+
+# ---- owners and trails ---------------------------------------------------------------------
+
+def address_clusters(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every address with its owner, as joint spending shows it."""
+    from utxoscope.operators import clusters
+    ledger = _ledger(spark, ledger_dir)
+    return clusters.address_clusters(ledger, placement.grid_for(ledger))
+
+
+def coinjoin_anonymity(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """How many owners stand behind the equal outputs of each CoinJoin, and how many outputs lead back to who paid in."""
+    from utxoscope.operators import clusters
+    ledger = _ledger(spark, ledger_dir)
+    return clusters.coinjoin_anonymity(ledger, placement.grid_for(ledger))
+
+
+def mixed_coin_distance(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Transactions that mixed coins have reached, with the fewest spends since the mixing and the value resting there."""
+    from utxoscope.operators import clusters
+    ledger = _ledger(spark, ledger_dir)
+    return clusters.mixed_coin_distance(ledger, placement.grid_for(ledger))

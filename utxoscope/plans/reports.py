@@ -1,56 +1,53 @@
 """Jobs that store their report and return the stored rows.
 
 Each takes a SparkSession and a ledger folder, like those in ``utxoscope.plans.jobs``, and writes to
-a folder of its own for that ledger and job, which a rerun replaces. The setting
+a folder of its own for that ledger and job. A rerun replaces the named reports there, but stores the
+rows that it returns in a new place, so that the result of an earlier run stays readable. The setting
 ``spark.utxoscope.reports.dir`` names the place for them; by default they go below the checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from utxoscope.operators import detectors as det
 from utxoscope.operators.features import TABLE_COLUMNS, write_tx_features
-from utxoscope.operators.placement import grid_for
-from utxoscope.operators.series import long_series
 from utxoscope.plans import jobs
-from utxoscope.plans.study import STUDY_TABLE, run_study
-from utxoscope.session import checkpoint_dir, ensure_checkpoint_dir
+from utxoscope.plans.study import write_study
+from utxoscope.session import shared_dir
 from utxoscope.sources.export import export_period_stats, series_file_name, write_report_csv
 from utxoscope.sources.ingest import ingest_ledger
-from utxoscope.sources.ledger import read_ledger
 
 
 def report_dir(spark: SparkSession, ledger_dir: str, job: str) -> str:
     """Where ``job`` stores its report on the ledger in ``ledger_dir``."""
     base = spark.conf.get("spark.utxoscope.reports.dir", None)
-    if not base:
-        shared = checkpoint_dir(spark) or ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="utxoscope-"))
-        base = f"{shared}/reports"
+    base = base or f"{shared_dir(spark)}/reports"
     name = f"{os.path.basename(os.path.normpath(ledger_dir))}-{zlib.crc32(ledger_dir.encode()):08x}"
     return f"{base}/{name}/{job}"
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4()}"
+    rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
 def period_stats(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Period statistics, with ``blockStats.csv``."""
     folder = report_dir(spark, ledger_dir, "period_stats")
-    stats = _stored(jobs.period_stats(spark, ledger_dir), f"{folder}/rows")
+    stats = _stored(jobs.period_stats(spark, ledger_dir), folder)
     export_period_stats(stats, folder)
     return stats
 
 
 def _series(spark: SparkSession, ledger_dir: str, name: str, rows: DataFrame) -> DataFrame:
     folder = report_dir(spark, ledger_dir, f"{name}_series")
-    rows = _stored(rows, f"{folder}/rows")
+    rows = _stored(rows, folder)
     write_report_csv(rows, f"{folder}/{series_file_name(det.SERIES_NAMES[name])}")
     return rows
 
@@ -77,15 +74,12 @@ def stealth_series(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def adoption_study(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """All four series, with the CSV files of the full study run."""
-    folder = report_dir(spark, ledger_dir, "adoption_study")
-    run_study(spark, ledger_dir, folder)
-    grid = grid_for(read_ledger(spark, ledger_dir, with_events=False))
-    return long_series(spark.read.parquet(f"{folder}/{STUDY_TABLE}"), grid, det.SERIES_NAMES)
+    return write_study(spark, ledger_dir, report_dir(spark, ledger_dir, "adoption_study"))
 
 
 def tx_features(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The feature table, stored by height."""
-    path = f"{report_dir(spark, ledger_dir, 'tx_features')}/rows"
+    path = f"{report_dir(spark, ledger_dir, 'tx_features')}/rows-{uuid.uuid4()}"
     write_tx_features(jobs.tx_features(spark, ledger_dir), path)
     return spark.read.parquet(path).select(*TABLE_COLUMNS)
 
@@ -93,4 +87,4 @@ def tx_features(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def ledger_ingest(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Rows read, kept and rejected by table, with the clean tables and the rejected rows."""
     folder = report_dir(spark, ledger_dir, "ledger_ingest")
-    return ingest_ledger(spark, ledger_dir, f"{folder}/clean", f"{folder}/quarantine")
+    return _stored(ingest_ledger(spark, ledger_dir, f"{folder}/clean", f"{folder}/quarantine"), folder)

@@ -3,12 +3,14 @@
 The long study frame is computed once by a single plan and stored as Parquet
 under the output folder; every report is then read from that small stored
 table, so no report recomputes the ledger joins and a lost executor only
-repeats the stage it was running.
+repeats the stage it was running. Each run stores a table of its own, so what an
+earlier run returned can still be read.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,20 +25,19 @@ from utxoscope.sources.ledger import read_ledger
 STUDY_TABLE = "_study_counts"
 
 
-def run_study(spark: SparkSession, ledger_dir: str, out_dir: str,
-              detectors=det.STUDY_DETECTORS, period_length: int = DEFAULT_PERIOD_LENGTH) -> DataFrame:
-    """Compute and write blockStats.csv, one <detector>_analysis.csv per detector and the summary.
+def write_study(spark: SparkSession, ledger_dir: str, out_dir: str,
+                detectors=det.STUDY_DETECTORS, period_length: int = DEFAULT_PERIOD_LENGTH) -> DataFrame:
+    """Compute and write blockStats.csv and one <detector>_analysis.csv per detector; returns the long study frame.
 
-    Raises ValueError on an unknown detector name before any work starts.
-    Returns the summary lines. Reruns replace every output.
+    Raises ValueError on an unknown detector name before any work starts. Reruns replace every report.
     """
     names = list(detectors)
     for name in names:
         det.detector(name)
     ledger = read_ledger(spark, ledger_dir, with_events=False)
     grid = grid_for(ledger, period_length)
-    counts_path = os.path.join(out_dir, STUDY_TABLE)
-    study_counts(ledger, grid, names).write.mode("overwrite").parquet(counts_path)
+    counts_path = os.path.join(out_dir, f"{STUDY_TABLE}-{uuid.uuid4()}")
+    study_counts(ledger, grid, names).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
 
     export_period_stats(period_stats_from_counts(counts.select("start_block", "total_transactions"), grid),
@@ -45,7 +46,13 @@ def run_study(spark: SparkSession, ledger_dir: str, out_dir: str,
     study = long_series(counts, grid, labels)
     for label in labels.values():
         export_series(study, label, out_dir)
-    summary = summary_report(detector_summary(study))
+    return study
+
+
+def run_study(spark: SparkSession, ledger_dir: str, out_dir: str,
+              detectors=det.STUDY_DETECTORS, period_length: int = DEFAULT_PERIOD_LENGTH) -> DataFrame:
+    """:func:`write_study` and the summary, of which it returns the lines."""
+    summary = summary_report(detector_summary(write_study(spark, ledger_dir, out_dir, detectors, period_length)))
     summary.repartition(1).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "summary.csv"))
     return summary
 
