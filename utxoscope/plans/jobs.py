@@ -16,6 +16,7 @@ from utxoscope.operators import placement, series, spends, study
 from utxoscope.functions.stats import weighted_variation
 from utxoscope.operators.features import transaction_features, tx_features_table
 from utxoscope.operators import outputs as output_ops
+from utxoscope.session import checkpointed
 from utxoscope.sources.ledger import Ledger, read_ledger
 
 
@@ -331,6 +332,23 @@ def event_impact(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return events.event_impact(_annotated(ledger, grid), study.adoption_study(ledger, grid=grid))
 
 
+def event_significance(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Whether the changes of adoption at outside events are larger than chance."""
+    from utxoscope.operators import events
+    ledger = _ledger(spark, ledger_dir, events=True)
+    grid = placement.grid_for(ledger)
+    return events.event_significance(_annotated(ledger, grid), checkpointed(study.adoption_study(ledger, grid=grid)))
+
+
+def adoption_phases(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The three phases that fit each detector's history best, with the outside event nearest to each turn."""
+    from utxoscope.operators import events
+    ledger = _ledger(spark, ledger_dir, events=True)
+    if ledger.events is None:
+        raise ValueError("the ledger folder holds no chain_events table")
+    return events.adoption_phases(checkpointed(dated_series(spark, ledger_dir)), ledger.events)
+
+
 def adoption_peaks(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Per detector, the three periods of highest normalised ratio."""
     from utxoscope.operators import events

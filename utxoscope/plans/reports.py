@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from utxoscope.operators import detectors as det
 from utxoscope.operators.features import TABLE_COLUMNS, write_tx_features
+from utxoscope.operators.placement import grid_for
+from utxoscope.operators.value_quantiles import value_quantiles, value_summaries
 from utxoscope.plans import jobs
 from utxoscope.plans.study import write_study
 from utxoscope.session import shared_dir
 from utxoscope.sources.export import export_period_stats, series_file_name, write_report_csv
 from utxoscope.sources.ingest import ingest_ledger
+from utxoscope.sources.ledger import read_ledger
 
 
 def report_dir(spark: SparkSession, ledger_dir: str, job: str) -> str:
@@ -84,6 +87,14 @@ def tx_features(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TABLE_COLUMNS)
 
 
+def output_value_quantiles(spark: SparkSession, ledger_dir: str, lengths: tuple[int, ...] = (1008, 4032, 52416)) -> DataFrame:
+    """Output-value quantiles of CoinJoins and other transactions, for several period lengths, from one stored summary per period."""
+    ledger = read_ledger(spark, ledger_dir, with_events=False)
+    grid = grid_for(ledger)
+    summaries = _stored(value_summaries(ledger, grid), report_dir(spark, ledger_dir, "output_value_quantiles"))
+    return value_quantiles(summaries, grid.lo or 0, list(lengths))
+
+
 def ledger_ingest(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Rows read, kept and rejected by table, with the clean tables and the rejected rows."""
     folder = report_dir(spark, ledger_dir, "ledger_ingest")
