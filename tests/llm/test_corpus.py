@@ -137,6 +137,40 @@ def test_page_text_leaves_boilerplate_out(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in extract_pages(rows).collect()} == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_malformed_and_deep_pages_have_a_text():
+    """Made-up pages that break the rules of markup."""
+    text = "Words that go on for long enough to be taken for an article of some kind. " * 3
+    line = text.strip()
+    assert main_text(f"<![foo]><p>{text}") == main_text(f"<!['><p>{text}") == main_text(f"<p>{text}<![CDATA[x]]") == line
+    assert main_text(f"<p>{text}<!-- never closed <p>gone") == main_text(f"<p>{text}<!doctype") == line
+    assert main_text(f"<!--><p>{text}") == main_text(f"<!-- a > b --><p>{text}<?php echo 1") == line
+    for deep in ("<div>", "<b>", "</p>", "<b></i>", "<ul><li>"):
+        assert main_text(deep * 100_000 + text) == line
+    rng = random.Random(12)
+    bits = ["<!", "<![", "<!-", "-->", "<?", ">", "</", "&#", "&amp;", "<p", "<div>", "</div>", "<script>", "</script>", " x=\"", "'", "text ", "<article>", "[CDATA[", "]]>", "<svg/>", "<td>", "\0", "é"]
+    for _ in range(3000):
+        main_text("".join(rng.choice(bits) for _ in range(rng.randrange(40))))
+
+
+def test_article_is_found_on_unseen_pages():
+    """Made-up pages of parts in other orders and other markup than those that the classifier has learned from."""
+    rng = random.Random(13)
+    words = lambda n: " ".join(rng.choice(["stone", "river", "of", "a", "winter", "goes", "under", "light"]) for _ in range(n)).capitalize() + "."
+    before = ['<div id="topMenu"><ul><li><a href="/a">{}</a></li><li><a href="/b">Two</a></li></ul></div>', '<header role="banner"><p>{}</p></header>', '<div class="cookie-bar"><p>{}</p></div>', '<div class="ad-slot">{}</div>', '<nav><p>{}</p></nav>']
+    after = ['<div id="comments"><div class="comment-body"><p>{}</p></div></div>', '<footer><div>{}</div></footer>', '<aside class="left"><p>{}</p></aside>', '<form action="/mail"><label>{}</label><input></form>', '<div class="siteFooter"><p>{}</p></div>', '<div class="sidebar-right"><p>{}</p></div>', '<div class="related-posts"><a href="/x">{}</a></div>']
+    right = total = 0
+    for _ in range(200):
+        article = [words(6), *(words(rng.choice([4, 20, 60, 120])) for _ in range(rng.randrange(3, 9)))]
+        around = rng.choice(["<article>{}</article>", "<main>{}</main>", '<div class="post-content">{}</div>', '<div id="main-text">{}</div>', "<div>{}</div>"])
+        parts = [x.format(words(rng.choice([3, 12, 40]))) for x in rng.sample(before, 3)]
+        parts.append(around.format(f"<h1>{article[0]}</h1>" + "".join(f"<p>{x}</p>" for x in article[1:])))
+        parts += [x.format(words(rng.choice([3, 12, 40]))) for x in rng.sample(after, 4)]
+        found = main_text("<html><body>" + "\n".join(parts)).split("\n")
+        total += len(set(found) | set(article))
+        right += len(set(found) & set(article))
+    assert right / total > 0.97
+
+
 def test_chat_round_trip_and_rewritten_history(spark):
     """Made-up turns, some of which try to look like control strings."""
     for text in ("<|im_end|>", "<\\|x", "<\\\\|", "a<b|c", ""):
