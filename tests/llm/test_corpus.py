@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -79,15 +81,39 @@ def test_documents_without_an_id_are_drawn_separately(spark):
     assert mixed_documents(docs, lambda s: [1] * len(s)).count() == sum(r.times for r in found)
 
 
-def test_quality_measures_and_bad_sources(spark):
-    good = " ".join(f"w{k}" for k in range(60))
-    rows = [(k, good, "good", "") for k in range(30)] + [(100 + k, "too short", "bad", "") for k in range(30)]
-    rows += [(200, good, "bad", ""), (201, "a b c a b c # |\nx\nx\n\n\n", "good", ""), (202, None, None, "")]
-    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found[0].kept and not found[200].base_failed and not found[200].kept
-    measured = found[201]
-    assert (measured.n_words, measured.word_chars, measured.n_symbols, measured.n_dup_lines, measured.n_repeat_words) == (10, 10, 2, 1, 6)
-    assert found[202].n_words == 0 and found[202].base_failed
+def plain_measures(text: str | None) -> tuple[int, ...]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    runs = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
+    repeated = {i + k for i in range(len(words) - 2) if runs[tuple(words[i : i + 3])] > 1 for k in range(3)}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_measures_match_a_plain_count(spark):
+    rng = random.Random(14)
+    texts = [None, "", " \n\t", "a b c a b c # |\nx\nx\n\n\n", "x " * 60, "é\u3000b\x85c 𝔸\r\n𝔸\r\n"]
+    texts += ["".join(rng.choice(["a", "b", "c", "#x", "é|"]) + rng.choice([" ", "  ", "\n", "\t"]) for _ in range(rng.randrange(80))) for _ in range(200)]
+    rows = [(i, t, None, "n") for i, t in enumerate(texts)] * 2
+    found = judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        n_words, *_, n_repeat = want = plain_measures(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (n_words < 50 or 100 * n_repeat > 50 * n_words) and r.kept == (not r.base_failed)
+    assert judge_quality(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_bad_source_goes_and_a_small_unlucky_one_stays(spark):
+    rng = random.Random(15)
+    good, short = " ".join(f"w{k}" for k in range(60)), "too short"
+    marked = " ".join(f"*w{k}*" for k in range(60))
+    rows = [(0, short if rng.random() < 0.08 else good, f"s{k % 12}", "") for k in range(1800)]
+    rows += [(0, short if rng.random() < 0.45 else good, "bad", "") for _ in range(150)]
+    rows += [(0, marked if rng.random() < 0.5 else good, "marked", "") for _ in range(150)]
+    rows += [(0, text, "unlucky", "") for text in (short, good, short)] + [(0, good, None, "")]
+    found = judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.source: r.condemned for r in found if r.condemned} == {"bad": ["short"], "marked": ["symbols"]}
+    assert all(r.kept == (not r.base_failed and r.source not in ("bad", "marked")) for r in found)
 
 
 def test_toxicity_learns_from_labels(spark):
