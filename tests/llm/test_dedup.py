@@ -9,7 +9,7 @@ from collections import Counter
 
 from utxoscope.llm.components import connected_components
 from utxoscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from utxoscope.llm.line_dedup import remove_repeated_lines
+from utxoscope.llm.line_dedup import remove_repeated_lines, split_pieces
 from utxoscope.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, band string"
@@ -105,7 +105,7 @@ def test_components_of_paths_and_stars(spark):
 def test_repeated_passages_stay_at_their_first_place(spark):
     passage = "p1\np2\np3\np4"
     rows = [(1, f"a\n{passage}\nb", ""), (2, f"{passage}\nc", ""), (3, "p1\np2", ""), (4, "\n\n\n\n", ""), (5, "\n\n\n", ""), (6, None, ""), (7, "q\nq\nq\nq\nq", "")]
-    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), min_words=3).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("c", 4), 3: ("p1\np2", 0), 4: ("\n\n\n\n", 0), 5: ("\n\n\n", 0), 6: (None, 0), 7: ("q", 4)}
 
 
@@ -128,3 +128,44 @@ def test_long_passages_within_lines_and_short_texts_are_found(spark):
         6: ("That opens the second one here. Or that ends it.\nlast", 2, 0),
     }
     assert found == {i: (t, t.count("\n") + 1, 0) for i, t in rows} | changed
+
+
+def test_common_code_stays_whole(spark):
+    """Made-up programs that share their closing lines."""
+    end = "\n    }\n\n\n}\n\n\nreturn x\n\n"
+    rows = [(i, f"def f{i}(x):\n    {{ y{i}{end}g{i}(){end}", "") for i in range(5)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: t for i, t, _ in rows}
+
+
+def plain_removal(texts: dict[int, str], min_words: int) -> dict[int, str]:
+    """Every window by its words, the first place of each, and the pieces that later places cover."""
+    first, places = {}, []
+    for i, text in sorted(texts.items()):
+        pieces = split_pieces(text)
+        filled = [k for k, x in enumerate(pieces) if x.split()]
+        for size in (1, 2, 3):
+            for at in range(len(filled) - size + 1):
+                own = filled[at : at + size]
+                window = tuple(pieces[k].strip() for k in own)
+                if sum(len(x.split()) for x in window) >= (1 if len(filled) == size else min_words if size == 3 else 50):
+                    places.append((i, range(own[0], own[-1] + 1), window))
+                    first[window] = min(first.get(window, (i, own[0])), (i, own[0]))
+    covered = {(i, k) for i, span, window in places if first[window] != (i, span[0]) for k in span}
+    return {i: [x.strip() for k, x in enumerate(split_pieces(text)) if (i, k) not in covered and x.strip()] for i, text in texts.items()}
+
+
+def test_removal_matches_comparing_all_windows(spark):
+    rng = random.Random(17)
+    words = lambda n: " ".join(f"w{rng.randrange(50)}" for _ in range(n))
+    shared = [words(rng.choice([1, 2, 5, 30, 60])) + rng.choice(["", ".", "!"]) for _ in range(25)]
+    texts = {}
+    for i in range(150):
+        begin = rng.randrange(25)
+        parts = [*(words(rng.randrange(1, 9)) for _ in range(rng.randrange(3))), *shared[begin : begin + rng.randrange(5)], *(words(3) for _ in range(rng.randrange(2)))]
+        texts[i] = "".join(x + rng.choice(["\n", "\n", "\n\n", " "]) for x in parts)
+    found = remove_repeated_lines(spark.createDataFrame([(i, t, "") for i, t in texts.items()], SCHEMA)).collect()
+    want = plain_removal(texts, 10)
+    assert sum(map(len, want.values())) < sum(len([x for x in split_pieces(t) if x.strip()]) for t in texts.values()) - 100
+    for r in found:
+        assert " ".join(r.text.split()) == " ".join(" ".join(want[r.doc_id]).split())
