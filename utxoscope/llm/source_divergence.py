@@ -30,9 +30,9 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _OTHERS = "".join(chr(b) for b in range(128) if not chr(b).isalpha())
 _BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"
 #: Text that is counted together, in bytes.
-_BLOCK = 24 << 20
+_BLOCK = 12 << 20
 #: A vocabulary of up to so many terms is sent to every executor; a larger one is joined by a shuffle.
-SMALL_VOCABULARY = 500_000
+SMALL_VOCABULARY = 200_000
 #: All probabilities are parts of this number.
 WHOLE = 1_000_000_000
 #: Counted for every term in addition to its occurrences.
