@@ -91,6 +91,14 @@ def test_long_chains_and_a_hub(spark):
     assert found == {**{f"c{k:04}": "c0000" for k in range(1, 2001)}, **{f"x{k}": "hub" for k in range(3000)}, "q": "p"}
 
 
+def test_chain_starts_match_a_walk(spark):
+    """Made up: chains of several lengths, some joined, one hanging from a circle."""
+    edges = [(f"a{k}", f"a{k + 1}") for k in range(900)] + [("b0", "b1"), ("b1", "b2"), ("a5", "b2"), ("b2", "b3"), ("b2", "b4")]
+    edges += [("o1", "o2"), ("o2", "o1"), ("o1", "o3"), ("o3", "o4")]
+    found = {r.txid: (r.start, r.spends) for r in clusters.chain_starts(spark.createDataFrame(edges, "txid string, spender string")).collect()}
+    assert found == {**{f"a{k}": ("a0", k) for k in range(1, 901)}, "b1": ("b0", 1), "b3": ("b2", 1), "b4": ("b2", 1)}
+
+
 def test_coins_far_from_a_mix_and_in_a_circle(spark):
     b = LedgerBuilder()
     block = b.block(430000)
@@ -103,7 +111,9 @@ def test_coins_far_from_a_mix_and_in_a_circle(spark):
     b.tx_in.append((one, two, 0, ""))
     far = b.transaction("far", [], [], [1])
     b.tx_in += [(far, far, 0, "")]
+    # Reached by a long way and by a short one that joins it late.
+    late = b.transaction("late", [], [(mix, 1), (last, 1)], [3])
     ledger = b.ledger(spark)
     found = {r.txid: (r.hops, r.unspent_value) for r in clusters.mixed_coin_distance(ledger, grid_for(ledger)).collect()}
-    assert len(found) == 43 and far not in found
-    assert (found[mix], found[last], found[one], found[two]) == ((0, 30), (40, 1), (41, 0), (42, 7))
+    assert len(found) == 44 and found[late] == (1, 3) and far not in found
+    assert (found[mix], found[last], found[one], found[two]) == ((0, 20), (40, 0), (41, 0), (42, 7))

@@ -1,9 +1,9 @@
-"""Series without matches that only embed data."""
+"""Coin age, what becomes of mixed coins, and series without matches that only embed data."""
 
 from __future__ import annotations
 
 from ledger_builder import LedgerBuilder
-from utxoscope.operators.coins import INSCRIPTION, corrected_adoption
+from utxoscope.operators.coins import INSCRIPTION, corrected_adoption, postmix_spending, spent_coin_age
 from utxoscope.operators.placement import grid_for
 
 
@@ -23,3 +23,37 @@ def test_each_match_falls_in_one_class(spark):
     assert (joins.heuristic_count, joins.inscriptions, joins.data_outputs, joins.corrected_count) == (4, 2, 1, 1)
     assert joins.corrected_ratio == 0.25
     assert len(rows) == 4 and rows["stealthaddress_optimized"].heuristic_count == 0
+
+
+def test_fate_of_mixed_outputs(spark):
+    b = LedgerBuilder()
+    first, second = b.block(430000), b.block(431500)
+    mix = b.standard("mix", [first], 4, [10] * 7)
+    other = b.transaction("other", [second], [(mix, 0)] + [(b.funder(f"f{k}", [9]), 0) for k in range(3)], [5] * 4)
+    b.transaction("merge", [], [(mix, 1), (mix, 2)], [20])
+    b.transaction("single", [second], [(mix, 3), (other, 0)], [15])
+    # Repeated rows of one spend are one spend; an input that merges and remixes counts as remixed.
+    b.transaction("again", [second], [(mix, 4), (mix, 4)], [10])
+    b.transaction("remix", [second], [(mix, 5), (other, 1)] + [(b.funder(f"g{k}", [9]), 0) for k in range(2)], [3] * 4)
+    b.standard("plain", [first], 1, [1])
+    ledger = b.ledger(spark)
+    found = {r.start_block: tuple(r)[1:] for r in postmix_spending(ledger, grid_for(ledger)).collect()}
+    # Of the first mix: 0 and 5 remixed, 1 and 2 merged, 3 and 4 alone, 6 unspent.
+    assert found == {430000: (1, 7, 2, 2, 2, 1), 431008: (2, 8, 1, 0, 1, 6)}
+
+
+def test_age_of_spent_coins(spark):
+    b = LedgerBuilder()
+    blocks = [b.block(h) for h in (430000, 430010, 430100, 431100)]
+    old = b.standard("old", [blocks[0], blocks[2]], 1, [5] * 6)
+    new = b.standard("new", [blocks[2]], 1, [5] * 3)
+    b.transaction("a", [blocks[1]], [(old, 0), (old, 0), b.coinbase_spend()], [9])
+    b.transaction("b", [blocks[2]], [(old, 1), (new, 0)], [9])
+    b.transaction("early", [blocks[1]], [(new, 1)], [9])
+    b.transaction("unplaced", [], [(old, 2)], [9])
+    more = [b.standard(f"m{k}", [blocks[1]], 1, [3]) for k in range(3)]
+    b.transaction("mix", [blocks[3]], [(old, 3), *((m, 0) for m in more)], [1] * 4)
+    ledger = b.ledger(spark)
+    found = {(r.start_block, r.is_coinjoin): (r.inputs, r.median_age, r.max_age) for r in spent_coin_age(ledger, grid_for(ledger)).collect()}
+    # Ages 10, 100, 0 and -90; the mix spends coins of 1100 and three times 1090 blocks.
+    assert found == {(430000, False): (4, 5.0, 100), (431008, True): (4, 1090.0, 1100)}

@@ -90,23 +90,54 @@ def coinjoin_anonymity(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
             .filter(F.col("outputs") > 1))
 
 
+def chain_starts(edges: DataFrame) -> DataFrame:
+    """For every transaction with one funder only: ``txid``, where its chain of such transactions starts, and how many spends ago.
+
+    ``edges`` has distinct ``txid, spender``. The start is the first transaction up the chain that has no funder or
+    several. Each round doubles how far all transactions look back, so a chain of a million takes twenty rounds.
+    Chains that run in a circle have no start and are left out.
+    """
+    chains = (edges.groupBy("spender").agg(F.count(F.lit(1)).alias("_n"), F.first("txid").alias("start")).filter(F.col("_n") == 1)
+              .select(F.col("spender").alias("txid"), "start", F.lit(1).cast("bigint").alias("spends")))
+    chains, before = checkpointed(chains.withColumn("done", F.lit(False))), None
+    while True:
+        further = chains.select(F.col("txid").alias("start"), F.col("start").alias("_start"), F.col("spends").alias("_spends"), F.col("done").alias("_done"))
+        chains = checkpointed(chains.join(further, "start", "left").select(
+            "txid", F.when(F.col("done"), F.col("start")).otherwise(F.coalesce("_start", "start")).alias("start"),
+            (F.col("spends") + F.when(F.col("done"), 0).otherwise(F.coalesce("_spends", F.lit(0)))).alias("spends"),
+            (F.col("done") | F.col("_start").isNull() | F.col("_done")).alias("done")))
+        open_ended = chains.filter(~F.col("done")).count()
+        if open_ended in (0, before):
+            return chains.filter("done").select("txid", "start", "spends")
+        before = open_ended
+
+
 def mixed_coin_distance(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     """How far coins are from the last CoinJoin: one row for each ``txid`` that mixed coins have reached.
 
     ``hops`` is the smallest number of spends from any CoinJoin (0 for one itself), and ``unspent_value`` the value
-    of the transaction's outputs that nothing spends. Each round follows only the coins that the
-    last one reached first, so all rounds together read every spend once.
+    of the transaction's outputs that nothing spends. Long chains of payments are crossed in one step; from
+    there on each round follows only the coins that the last one brought nearer.
     """
     created = ledger.tx_out.select("txid", "output_index", "value").distinct()
-    spends = named_spends(ledger)
-    edges = checkpointed(spends.join(created, ["txid", "output_index"], "left_semi").select("txid", "spender").distinct())
-    frontier, hops = coinjoin_txids(ledger, grid), 0
-    frontier = reached = checkpointed(frontier.select("txid", F.lit(hops).cast("bigint").alias("hops")))
+    spends = checkpointed(named_spends(ledger))
+    mixes = checkpointed(coinjoin_txids(ledger, grid))
+    edges = (spends.join(created, ["txid", "output_index"], "left_semi").filter(F.col("txid") != F.col("spender"))
+             .select("txid", "spender").distinct().join(mixes.withColumnRenamed("txid", "spender"), "spender", "left_anti"))
+    edges = checkpointed(edges.select("txid", "spender"))
+    chains = chain_starts(edges)
+    joints = edges.join(chains.select(F.col("txid").alias("spender")), "spender", "left_anti").join(chains, "txid", "left")
+    steps = checkpointed(joints.groupBy(F.coalesce("start", "txid").alias("txid"), "spender")
+                         .agg((F.min(F.coalesce("spends", F.lit(0))) + 1).alias("spends")))
+
+    frontier = reached = checkpointed(mixes.select("txid", F.lit(0).cast("bigint").alias("hops")))
     while not frontier.isEmpty():
-        hops += 1
-        following = edges.join(frontier, "txid").select(F.col("spender").alias("txid")).distinct()
-        frontier = checkpointed(following.join(reached, "txid", "left_anti").select("txid", F.lit(hops).cast("bigint").alias("hops")))
-        reached = reached.unionByName(frontier)
-    resting = (created.join(reached, "txid", "left_semi").join(spends, ["txid", "output_index"], "left_anti")
-               .groupBy("txid").agg(F.sum("value").alias("unspent_value")))
+        nearer = (steps.join(frontier, "txid").groupBy(F.col("spender").alias("txid")).agg(F.min(F.col("hops") + F.col("spends")).alias("hops"))
+                  .join(reached.withColumnRenamed("hops", "_hops"), "txid", "left").filter(F.col("_hops").isNull() | (F.col("hops") < F.col("_hops"))))
+        frontier = checkpointed(nearer.select("txid", "hops"))
+        reached = checkpointed(reached.unionByName(frontier).groupBy("txid").agg(F.min("hops").alias("hops")))
+    along = chains.join(reached.withColumnRenamed("txid", "start"), "start").select("txid", (F.col("hops") + F.col("spends")).alias("hops"))
+    reached = reached.unionByName(along)
+
+    resting = (created.join(spends, ["txid", "output_index"], "left_anti").groupBy("txid").agg(F.sum("value").alias("unspent_value")))
     return reached.join(resting, "txid", "left").select("txid", "hops", F.coalesce("unspent_value", F.lit(0)).cast("bigint").alias("unspent_value"))
