@@ -503,3 +503,11 @@ def mixed_coin_distance(spark: SparkSession, ledger_dir: str) -> DataFrame:
     from utxoscope.operators import clusters
     ledger = _ledger(spark, ledger_dir)
     return clusters.mixed_coin_distance(ledger, placement.grid_for(ledger))
+
+
+def protocol_scores(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Which protocol every transaction most probably uses, learned from inspected ones."""
+    from utxoscope.operators import protocol_scores as scores
+    ledger = _ledger(spark, ledger_dir)
+    labels = spark.read.parquet(f"{ledger_dir}/tx_labels.parquet")
+    return scores.protocol_scores(ledger, labels, placement.grid_for(ledger))
