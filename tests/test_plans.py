@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from utxoscope.operators import swap_pairing
 from utxoscope.plans import jobs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -45,6 +46,14 @@ def test_coinbase_inputs_stay_out_of_the_outpoint_shuffle(spark, sf0001):
     assert "0000000000000000000000000000000000000000000000000000000000000000" in plan
 
 
-def test_swap_pairing_counts_through_a_range_partitioned_sort(spark, sf0001):
-    plan = _plan(jobs.coinswap_documented(spark, sf0001)).lower()
-    assert "rangepartitioning" in plan
+def test_swap_pairing_searches_through_keyed_joins(spark, sf001, monkeypatch):
+    plans, store = [], swap_pairing.checkpointed
+
+    def watched(df):
+        plans.append(_plan(df))
+        return store(df)
+
+    monkeypatch.setattr(swap_pairing, "checkpointed", watched)
+    assert jobs.coinswap_documented(spark, sf001).count()
+    assert len(plans) >= 4
+    assert not [word for plan in plans for word in FORBIDDEN if word in plan]

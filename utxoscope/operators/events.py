@@ -40,17 +40,17 @@ def annotate_events(events: DataFrame, periods: DataFrame) -> DataFrame:
     ``periods`` holds start_block, period_start and period_end. Events without a
     time, before the first period start or after the last period end are
     dropped; an event in a gap goes to the period before it. Each period reaches up
-    to the start of the next, so the events need no sorting; the periods, one row for
-    each stretch of the chain, go to every task.
+    to the start of the next and is looked up by the days it covers, so the events need
+    no sorting. The days of the chain, a few thousand rows, go to every task.
     """
     in_time = Window.orderBy("period_start", "start_block")
     spans = periods.select(
         F.col("start_block").cast("bigint").alias("start_block"), F.col("period_start").alias("_from"),
         F.lead("period_start").over(in_time).alias("_next"), F.max("period_end").over(Window.partitionBy()).alias("_end"))
+    days = spans.withColumn("_day", F.explode(F.sequence(F.to_date("_from"), F.to_date(F.coalesce("_next", "_end")))))
     time = F.col("event_time")
-    return (events.filter(time.isNotNull())
-            .join(F.broadcast(spans), (time >= F.col("_from")) & (time <= F.col("_end"))
-                  & (F.col("_next").isNull() | (time < F.col("_next"))))
+    return (events.filter(time.isNotNull()).withColumn("_day", F.to_date(time)).join(F.broadcast(days), "_day")
+            .filter((time >= F.col("_from")) & (time <= F.col("_end")) & (F.col("_next").isNull() | (time < F.col("_next"))))
             .select("event_id", "label", "event_time", "start_block"))
 
 
