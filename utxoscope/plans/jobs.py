@@ -498,6 +498,13 @@ def coinjoin_anonymity(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return clusters.coinjoin_anonymity(ledger, placement.grid_for(ledger))
 
 
+def coinjoin_linkability(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Which inputs and outputs of each CoinJoin have one owner, as their amounts alone tell."""
+    from utxoscope.operators import linkability
+    ledger = _ledger(spark, ledger_dir)
+    return linkability.coinjoin_linkability(ledger, placement.grid_for(ledger))
+
+
 def mixed_coin_distance(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Transactions that mixed coins have reached, with the fewest spends since the mixing and the value resting there."""
     from utxoscope.operators import clusters
