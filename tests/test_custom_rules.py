@@ -95,3 +95,15 @@ def test_tuning_finds_the_threshold_that_labels_imply(spark):
     first = rows[0]
     assert (first.setting, first.matches, first.precision, first.recall) == ("defaults", 6, 4 / 6, 1.0)
     assert {(r.setting, r.precision, r.recall) for r in rows if r.best and r.round} == {("min_outputs=6", 1.0, 1.0)}
+
+
+def test_query_rules_leave_own_views_alone(spark):
+    b = LedgerBuilder()
+    txid = b.transaction("a", [b.block(430000)], [], [5])
+    spark.range(3).createOrReplaceTempView("txs")
+    spark.catalog.dropTempView("tx_out")
+    rows = custom_detector(b.ledger(spark), "any", "SELECT txid FROM txs JOIN tx_out USING (txid)").collect()
+    assert [r.heuristic_count for r in rows] == [1] and txid
+    assert spark.table("txs").count() == 3
+    assert "tx_out" not in {t.name for t in spark.catalog.listTables()}
+    spark.catalog.dropTempView("txs")

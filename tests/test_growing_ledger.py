@@ -9,6 +9,7 @@ from utxoscope.sources.ingest import validate
 from utxoscope.sources.ledger import SCHEMAS, ledger_from_frames, read_ledger
 from utxoscope.streaming.ingest_stream import read_clean_table, start_ingest_stream
 from utxoscope.streaming.period_stats_stream import TXS_SCHEMA, read_period_stats, start_period_stats_stream
+from utxoscope.streaming.stores import due_rows
 
 OUTPUTS = ", ".join(f"{n} {t}" for n, t in SCHEMAS["tx_out"])
 BLOCKS = ", ".join(f"{n} {t}" for n, t in SCHEMAS["blocks"])
@@ -31,6 +32,19 @@ def test_transaction_counts_once_its_block_appears(spark, tmp_path):
     assert "txid" in TXS_SCHEMA
 
 
+def test_blocks_that_appear_one_after_another(spark, tmp_path):
+    """Two transactions of one period wait for different blocks; each is counted when its block comes, and only then."""
+    heights = (100, 119, 105, 106)
+    blocks = spark.createDataFrame([(key(h), h, 600 * h) for h in heights], "block_hash string, height bigint, block_time bigint").select(*[n for n, _ in SCHEMAS["blocks"]])
+    landing, state = str(tmp_path / "txs"), str(tmp_path / "state")
+    spark.createDataFrame([(key(k), key(h), 0) for k, h in enumerate(heights)], TXS_SCHEMA).write.parquet(landing)
+    for known, total in ((2, 2), (3, 3), (4, 4), (4, 4)):
+        table = blocks.filter(F.col("height").isin(list(heights[:known])))
+        start_period_stats_stream(spark, landing, table, state, str(tmp_path / "checkpoint"), period_length=20).awaitTermination()
+        assert [r.total_transactions for r in read_period_stats(spark, state).collect()] == [total]
+        assert due_rows(spark, state, TXS_SCHEMA, table.select("block_hash")) is None
+
+
 def test_repeats_in_later_files_are_stored_once(spark, tmp_path):
     """The first file has only a broken row, the next two the same output without an address."""
     landing, state = str(tmp_path / "out"), str(tmp_path / "state")

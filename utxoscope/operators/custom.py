@@ -33,8 +33,8 @@ def custom_detector(ledger: Ledger, name: str, matches: Column | DataFrame | str
         counts = period_counts(feats, {"heuristic_count": matches})
     else:
         if isinstance(matches, str):
-            ledger.register_views()
-            matches = ledger.blocks.sparkSession.sql(matches)
+            with ledger.views() as session:
+                matches = session.sql(matches)
         if "txid" not in matches.columns:
             raise ValueError("a txid query must return a column named txid")
         flags = _txid_flags(tx_periods(ledger, grid), matches)

@@ -10,6 +10,8 @@ only those columns so that Parquet scans read nothing else.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,9 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "chain_events": ("event_id", "label"),
 }
 
+# Names under which SQL users find the tables and their standard joins.
+VIEWS = (*SCHEMAS, "tx_with_blocks", "tx_inputs_detailed", "tx_outputs_detailed")
+
 # Marker of a coinbase input: it spends no earlier output.
 COINBASE_PREV_TXID = "0" * 64
 COINBASE_PREV_INDEX = 4294967295
@@ -107,6 +112,21 @@ class Ledger:
         resolve_inputs(self.tx_in, self.tx_out).createOrReplaceTempView(f"{prefix}tx_inputs_detailed")
         self.tx_out.createOrReplaceTempView(f"{prefix}tx_outputs_detailed")
 
+    @contextmanager
+    def views(self) -> Iterator[SparkSession]:
+        """A session with the views of :meth:`register_views`; temporary views of these names are put back afterwards."""
+        spark = self.blocks.sparkSession
+        present = lambda: {t.name for t in spark.catalog.listTables() if t.isTemporary}
+        before = {name: spark.table(name) for name in present() & set(VIEWS)}
+        self.register_views()
+        try:
+            yield spark
+        finally:
+            for name in present() & set(VIEWS):
+                spark.catalog.dropTempView(name)
+            for name, rows in before.items():
+                rows.createOrReplaceTempView(name)
+
 
 def _table_path(spark: SparkSession, root: str, table: str) -> str | None:
     for name in TABLE_FILES[table]:

@@ -31,7 +31,7 @@ from utxoscope.operators.placement import MAX_BROADCAST_BLOCKS, bounded_broadcas
 from utxoscope.operators.series import long_series
 from utxoscope.operators.study import study_counts
 from utxoscope.sources.ledger import SCHEMAS, Ledger, canonical_select
-from utxoscope.streaming.stores import overwrite_partitions, read_store, store_path, write_batch
+from utxoscope.streaming.stores import due_rows, note_counted, overwrite_partitions, read_store, store_path, write_batch
 
 STREAMED = ("txs", "tx_in", "tx_out")
 ALL_COLUMNS = list(dict.fromkeys(n for t in STREAMED for n, _ in SCHEMAS[t]))
@@ -91,9 +91,10 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
         counts = study_counts(view, grid).withColumn("period", F.col("start_block"))
         overwrite_partitions(counts.filter(F.col("period").isin(touched)), counts_path, "period")
 
-    waiting = read_store(spark, waiting_path, _schema("txs"))
-    if waiting is not None:
-        recount(waiting.select("txid"))
+    due = due_rows(spark, state_dir, _schema("txs"), side)
+    if due:
+        recount(due[0].select("txid"))
+        note_counted(due, state_dir)
 
     streams = []
     for table in STREAMED:

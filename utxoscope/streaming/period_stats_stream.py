@@ -29,10 +29,8 @@ from utxoscope.functions.periods import DEFAULT_PERIOD_LENGTH, period_grid
 from utxoscope.operators.placement import MAX_BROADCAST_BLOCKS, bounded_broadcast, period_stats_from_counts
 from utxoscope.sources.ledger import SCHEMAS, canonical_select
 from utxoscope.sources.paths import path_exists
-from utxoscope.streaming.stores import overwrite_partitions, read_store, store_path, write_batch
+from utxoscope.streaming.stores import due_rows, note_counted, overwrite_partitions, store_path, write_batch
 
-#: The batch number under which rows that had to wait for their block are placed.
-WAITED = -1
 TXS_SCHEMA = ", ".join(f"{n} {t}" for n, t in SCHEMAS["txs"])
 
 
@@ -69,12 +67,15 @@ def start_period_stats_stream(spark: SparkSession, txs_landing: str, blocks: Dat
         stats = period_stats_from_counts(totals, grid).withColumn("period", F.col("start_block"))
         overwrite_partitions(stats, output_path, "period")
 
-    waiting = read_store(spark, waiting_path, TXS_SCHEMA)
-    late = place(waiting, WAITED) if waiting is not None else []
+    due = due_rows(spark, state_dir, TXS_SCHEMA, side)
+    # Rows that had to wait are placed under negative batch numbers, a new one each time.
+    late = place(due[0], -1 - due[1]) if due else []
     if path_exists(spark, output_path):
         last = spark.read.schema("start_block bigint").parquet(output_path).agg(F.max("start_block")).first()[0]
         late += [] if last is None else [last]
     recount(late)
+    if due:
+        note_counted(due, state_dir)
 
     reader = spark.readStream.schema(TXS_SCHEMA)
     if files_per_trigger:

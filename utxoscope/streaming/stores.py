@@ -39,3 +39,24 @@ def read_store(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 def store_path(state_dir: str, name: str) -> str:
     return os.path.join(state_dir, name)
+
+
+def due_rows(spark: SparkSession, state_dir: str, schema: str, blocks: DataFrame) -> tuple[DataFrame, int] | None:
+    """Stored rows that waited for a block, have it now and were not counted since; and how often rows were due before.
+
+    None when there are none. A caller counts them and then notes that with :func:`note_counted`.
+    """
+    waiting = read_store(spark, store_path(state_dir, "waiting"), schema)
+    if waiting is None:
+        return None
+    due, earlier, counted_path = waiting.join(blocks, "block_hash", "left_semi"), 0, store_path(state_dir, "counted")
+    if path_exists(spark, counted_path):
+        counted = spark.read.schema("txid string, block_hash string, batch_id int").parquet(counted_path)
+        earlier = (counted.agg(F.max("batch_id")).first()[0] or 0) + 1
+        due = due.join(counted, ["txid", "block_hash"], "left_anti")
+    return None if due.isEmpty() else (due, earlier)
+
+
+def note_counted(due: tuple[DataFrame, int], state_dir: str) -> None:
+    """Leave these rows out from now on. If a job stops before this, they are counted anew."""
+    write_batch(due[0].select("txid", "block_hash"), store_path(state_dir, "counted"), due[1])
