@@ -9,6 +9,7 @@ from collections import Counter
 
 from utxoscope.llm.components import connected_components
 from utxoscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from utxoscope.llm.groups import with_group
 from utxoscope.llm.line_dedup import remove_repeated_lines, split_pieces
 from utxoscope.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -169,3 +170,14 @@ def test_removal_matches_comparing_all_windows(spark):
     assert sum(map(len, want.values())) < sum(len([x for x in split_pieces(t) if x.strip()]) for t in texts.values()) - 100
     for r in found:
         assert " ".join(r.text.split()) == " ".join(" ".join(want[r.doc_id]).split())
+
+
+def test_rows_of_large_and_small_groups_find_theirs(spark):
+    """One group has half of all rows, and most are smaller than the broadcast part."""
+    keys = [0] * 3000 + [k for k in range(1, 3001)]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key bigint, place bigint")
+    groups = rows.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    found = with_group(rows, groups, ["key"], "n")
+    assert found.columns == ["key", "place", "first", "n"]
+    assert sorted(tuple(r) for r in found.collect()) == [(k, i, 0 if k == 0 else i, 3000 if k == 0 else 1) for i, k in enumerate(keys)]
+    assert with_group(rows.limit(0), groups.limit(0), ["key"], "n").count() == 0

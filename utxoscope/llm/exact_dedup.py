@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from utxoscope.llm.groups import with_group
 from utxoscope.llm.selection import only_rows
 from utxoscope.llm.storage import stored
 
@@ -102,8 +103,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 32_768) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sha256().alias("text_sha256"))
     here = rows.join(names.withColumnsRenamed({"doc_id": "named_id", "text_hash": "named_hash"}), F.col("doc_id").eqNullSafe(F.col("named_id")) & (F.col("text_hash") == F.col("named_hash")))
     here = stored(here.select("doc_id", "text_sha256", "blocks", "name"))
-    groups = here.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return here.join(groups, ["blocks", "name"]).select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = stored(here.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    return with_group(here, groups, ["blocks", "name"], "group_size").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
