@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from utxoscope.llm.components import connected_components
 from utxoscope.llm.fingerprints import mixed, shingle_set
+from utxoscope.llm.groups import with_group
 from utxoscope.llm.selection import only_rows
 from utxoscope.llm.storage import stored
 
@@ -166,7 +167,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     same = ["set_a", "set_b", "n_shingles"]
     nodes = stored(
         sketches.where("n_shingles > 0").groupBy(*same)
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("sample"), F.first(F.struct("n_shingles", *BITS)).alias("set"), F.first("bands").alias("bands"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("sample"), F.first(F.struct("n_shingles", *BITS)).alias("set"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
@@ -215,14 +216,13 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     if not more.isEmpty():
         roots = connected_components(roots.union(more))
 
-    named = nodes.join(roots, "node", "left").select(*same, "sample", F.coalesce("root", "node").alias("root"))
-    least = named.groupBy("root").agg(F.min("sample").alias("first"))
-    groups_of_sets = named.join(least, "root").select(*same, "first")
-    first = F.when(F.col("n_shingles") > 0, F.struct("first.doc_id", "first.text_hash")).otherwise(F.struct("doc_id", "text_hash"))
-    return (
-        sketches.select("doc_id", "text_hash", *same).join(groups_of_sets, same, "left")
-        .select("doc_id", "text_hash", "n_shingles", first["doc_id"].alias("component_id"), first["text_hash"].alias("first_hash"))
-    )
+    named = stored(nodes.join(roots, "node", "left").select(*same, "sample", "copies", F.coalesce("root", "node").alias("root")))
+    least = stored(named.groupBy("root").agg(F.min("sample").alias("first"), F.count("*").alias("sets")))
+    groups_of_sets = stored(with_group(named, least, ["root"], "sets").select(*same, "first", "copies"))
+    rows = sketches.select("doc_id", "text_hash", *same)
+    alone = rows.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.col("text_hash").alias("first_hash"))
+    grouped = with_group(rows.where("n_shingles > 0"), groups_of_sets, same, "copies")
+    return grouped.select("doc_id", "text_hash", "n_shingles", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("first_hash")).union(alone)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
