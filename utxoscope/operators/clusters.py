@@ -16,6 +16,7 @@ from utxoscope.operators.coins import coinjoin_txids, named_spends
 from utxoscope.operators.features import transaction_features
 from utxoscope.operators.spends import resolve_inputs
 from utxoscope.session import checkpointed
+from utxoscope.sources.compact import unpacked, with_numbered_addresses, with_packed_txids
 from utxoscope.sources.ledger import Ledger
 
 
@@ -55,6 +56,19 @@ def joint_spends(resolved: DataFrame, mixing: DataFrame) -> DataFrame:
     return spent.join(firsts, "txid").filter(F.col("address") != F.col("a")).select("a", F.col("address").alias("b")).distinct()
 
 
+def owner_links(ledger: Ledger, grid: PeriodGrid) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Which addresses joint spending connects, and what that is found from.
+
+    Returns the spent addresses (``txid, prev_txid, address``), the transactions that look like CoinJoins or
+    CoinShuffles in any period and so connect none (``txid, is_coinjoin``), and :func:`connected_components`
+    of the addresses. The inputs are resolved once for all three.
+    """
+    spent = checkpointed(resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",), input_columns=("txid", "prev_txid")))
+    flagged = transaction_features(ledger, grid, resolved=spent).filter(det.coinjoin() | det.coinshuffle())
+    mixing = checkpointed(flagged.groupBy("txid").agg(F.bool_or(det.coinjoin()).alias("is_coinjoin")))
+    return spent, mixing, connected_components(joint_spends(spent, mixing))
+
+
 def address_clusters(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     """One row for each address: the smallest address of its owner (``cluster``) and how many the owner has.
 
@@ -76,18 +90,20 @@ def coinjoin_anonymity(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     owner also paid into the CoinJoin. Owners are those of :func:`address_clusters`; an output without an
     address has an owner of its own.
     """
-    mixes = checkpointed(coinjoin_txids(ledger, grid))
-    owners = checkpointed(address_clusters(ledger, grid).select("address", "cluster"))
-    outputs = (ledger.tx_out.filter(F.col("value") > 0).select("txid", "output_index", "value", "address").distinct()
-               .join(mixes, "txid", "left_semi").join(owners, "address", "left"))
-    spent = resolve_inputs(ledger.tx_in.join(mixes, "txid", "left_semi"), ledger.tx_out, columns=("address",), input_columns=("txid",))
-    payers = spent.join(owners, "address").select("txid", "cluster", F.lit(True).alias("paid_in")).distinct()
+    short, _ = with_numbered_addresses(with_packed_txids(ledger))
+    spent, mixing, roots = owner_links(short, grid)
+    mixes, roots = mixing.filter("is_coinjoin").select("txid"), roots.withColumnRenamed("node", "address")
+    owner = F.coalesce("root", "address").alias("cluster")
+    outputs = (short.tx_out.filter(F.col("value") > 0).select("txid", "output_index", "value", "address")
+               .join(mixes, "txid", "left_semi").distinct().join(roots, "address", "left").select("txid", "value", owner))
+    payers = (spent.filter(F.col("address").isNotNull()).select("txid", "address").join(mixes, "txid", "left_semi").distinct()
+              .join(roots, "address", "left").select("txid", owner, F.lit(True).alias("paid_in")).distinct())
     marked = outputs.join(payers, ["txid", "cluster"], "left")
     nameless = F.count_if(F.col("cluster").isNull())
     return (marked.groupBy("txid", "value")
             .agg(F.count(F.lit(1)).alias("outputs"), (F.count_distinct("cluster") + nameless).alias("owners"),
                  F.count_if(F.coalesce("paid_in", F.lit(False))).alias("traced"))
-            .filter(F.col("outputs") > 1))
+            .filter(F.col("outputs") > 1).withColumn("txid", unpacked(F.col("txid"))))
 
 
 def chain_starts(edges: DataFrame) -> DataFrame:

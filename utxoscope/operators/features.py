@@ -39,13 +39,17 @@ TABLE_COLUMNS = ("start_block", "txid", "occurrences", "resolved_inputs", "fundi
                  "value_range", "has_op_return_text", "has_op_return_hex", "has_stealth_script")
 
 
-def attach_features(periods: DataFrame, ledger: Ledger, include_input_rows: bool = False) -> DataFrame:
+def attach_features(periods: DataFrame, ledger: Ledger, include_input_rows: bool = False,
+                    resolved: DataFrame | None = None) -> DataFrame:
     """Add the per-txid input and output aggregates to any frame keyed by txid.
 
     ``periods`` normally holds one row per (start_block, txid); extra key columns
-    (such as a period length) pass through unchanged.
+    (such as a period length) pass through unchanged. ``resolved`` are the ledger's
+    resolved inputs, for callers that have them already.
     """
-    inputs = input_features(resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",)))
+    if resolved is None:
+        resolved = resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",))
+    inputs = input_features(resolved)
     outputs = output_features(ledger.tx_out)
     feats = periods.join(inputs, "txid", "left").join(outputs, "txid", "left")
     if include_input_rows:
@@ -57,9 +61,10 @@ def attach_features(periods: DataFrame, ledger: Ledger, include_input_rows: bool
     return feats.withColumns(fills)
 
 
-def transaction_features(ledger: Ledger, grid: PeriodGrid, include_input_rows: bool = False) -> DataFrame:
+def transaction_features(ledger: Ledger, grid: PeriodGrid, include_input_rows: bool = False,
+                         resolved: DataFrame | None = None) -> DataFrame:
     """Feature frame keyed by (start_block, txid); see the module docstring."""
-    return attach_features(tx_periods(ledger, grid), ledger, include_input_rows)
+    return attach_features(tx_periods(ledger, grid), ledger, include_input_rows, resolved)
 
 
 def tx_features_table(features: DataFrame) -> DataFrame:
