@@ -21,7 +21,7 @@ def test_packed_texts_come_back_and_stay_different(spark):
     assert len(rows[0].short) == 33 and [r.text for r in rows if r.marker] == [COINBASE_PREV_TXID]
 
 
-@pytest.mark.parametrize("name", ["coinjoin_anonymity"])
+@pytest.mark.parametrize("name", ["coinjoin_anonymity", "address_clusters"])
 def test_inputs_are_resolved_once(spark, sf0001, monkeypatch, name):
     calls, resolve = [], clusters.resolve_inputs
 

@@ -75,12 +75,12 @@ def address_clusters(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     Transactions that look like CoinJoins or CoinShuffles in any period join no addresses. An address
     that was never spent together with another is an owner of its own.
     """
-    mixing = transaction_features(ledger, grid).filter(det.coinjoin() | det.coinshuffle()).select("txid")
-    resolved = resolve_inputs(ledger.tx_in, ledger.tx_out, columns=("address",), input_columns=("txid",))
-    roots = connected_components(joint_spends(resolved, mixing)).select(F.col("node").alias("address"), F.col("root").alias("cluster"))
-    addresses = ledger.tx_out.filter(F.col("address").isNotNull()).select("address").distinct()
-    owned = checkpointed(addresses.join(roots, "address", "left").select("address", F.coalesce("cluster", "address").alias("cluster")))
-    return owned.join(owned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster").select("address", "cluster", "cluster_size")
+    short, names = with_numbered_addresses(with_packed_txids(ledger))
+    _, _, roots = owner_links(short, grid)
+    owned = checkpointed(names.join(roots.withColumnRenamed("node", "number"), "number", "left")
+                         .select("address", F.coalesce("root", "number").alias("number")))
+    owners = owned.groupBy("number").agg(F.count(F.lit(1)).alias("cluster_size")).join(names.withColumnRenamed("address", "cluster"), "number")
+    return owned.join(owners, "number").select("address", "cluster", "cluster_size")
 
 
 def coinjoin_anonymity(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
