@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_builder import LedgerBuilder
 from utxoscope.operators import clusters, features
+from utxoscope.operators.placement import grid_for
 from utxoscope.operators.spends import is_coinbase
-from utxoscope.plans import jobs
 from utxoscope.sources.compact import packed, unpacked
 from utxoscope.sources.ledger import COINBASE_PREV_INDEX, COINBASE_PREV_TXID
 
@@ -21,8 +22,16 @@ def test_packed_texts_come_back_and_stay_different(spark):
     assert len(rows[0].short) == 33 and [r.text for r in rows if r.marker] == [COINBASE_PREV_TXID]
 
 
+@pytest.fixture(scope="module")
+def mixed_ledger(spark):
+    b = LedgerBuilder()
+    mix = b.standard("mix", [b.block(430000)], 4, [10, 10, 10, 10])
+    b.transaction("on", [], [(mix, 0), (mix, 1)], [20])
+    return b.ledger(spark)
+
+
 @pytest.mark.parametrize("name", ["coinjoin_anonymity", "address_clusters"])
-def test_inputs_are_resolved_once(spark, sf0001, monkeypatch, name):
+def test_inputs_are_resolved_once(mixed_ledger, monkeypatch, name):
     calls, resolve = [], clusters.resolve_inputs
 
     def counted(*args, **kwargs):
@@ -31,4 +40,16 @@ def test_inputs_are_resolved_once(spark, sf0001, monkeypatch, name):
 
     for module in (clusters, features):
         monkeypatch.setattr(module, "resolve_inputs", counted)
-    assert getattr(jobs, name)(spark, sf0001).count() and len(calls) == 1
+    assert getattr(clusters, name)(mixed_ledger, grid_for(mixed_ledger)).count() and len(calls) == 1
+
+
+def test_rounds_over_moves_shuffle_numbers(mixed_ledger, monkeypatch):
+    kinds, starts = [], clusters.chain_starts
+
+    def watched(edges):
+        kinds.append(edges.dtypes)
+        return starts(edges)
+
+    monkeypatch.setattr(clusters, "chain_starts", watched)
+    assert clusters.mixed_coin_distance(mixed_ledger, grid_for(mixed_ledger)).count() == 2
+    assert kinds == [[("txid", "bigint"), ("spender", "bigint")]]

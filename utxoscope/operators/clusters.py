@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from utxoscope.functions.periods import PeriodGrid
 from utxoscope.operators import detectors as det
-from utxoscope.operators.coins import coinjoin_txids, named_spends
 from utxoscope.operators.features import transaction_features
-from utxoscope.operators.spends import resolve_inputs
+from utxoscope.operators.spends import is_coinbase, resolve_inputs
 from utxoscope.session import checkpointed
-from utxoscope.sources.compact import unpacked, with_numbered_addresses, with_packed_txids
+from utxoscope.sources.compact import numbered, unpacked, with_numbered_addresses, with_packed_txids
 from utxoscope.sources.ledger import Ledger
 
 
@@ -135,25 +134,37 @@ def mixed_coin_distance(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     of the transaction's outputs that nothing spends. Long chains of payments are crossed in one step; from
     there on each round follows only the coins that the last one brought nearer.
     """
-    created = ledger.tx_out.select("txid", "output_index", "value").distinct()
-    spends = checkpointed(named_spends(ledger))
-    mixes = checkpointed(coinjoin_txids(ledger, grid))
-    edges = (spends.join(created, ["txid", "output_index"], "left_semi").filter(F.col("txid") != F.col("spender"))
-             .select("txid", "spender").distinct().join(mixes.withColumnRenamed("txid", "spender"), "spender", "left_anti"))
-    edges = checkpointed(edges.select("txid", "spender"))
+    ledger = with_packed_txids(ledger)
+    spent = checkpointed(resolve_inputs(ledger.tx_in, ledger.tx_out, columns=(), input_columns=("txid", "prev_txid", "prev_index")))
+    # CoinJoins are told by their funders, not by the addresses that they spend.
+    mixes = checkpointed(transaction_features(ledger, grid, resolved=spent.withColumn("address", F.lit(None).cast("string")))
+                         .filter(det.coinjoin()).select("txid").distinct())
+    moves = (spent.filter(~is_coinbase(F.col("prev_txid"), F.col("prev_index")) & (F.col("prev_txid") != F.col("txid")))
+             .select(F.col("prev_txid").alias("txid"), F.col("txid").alias("spender")).distinct())
+    moves = checkpointed(moves.join(mixes.withColumnRenamed("txid", "spender"), "spender", "left_anti").select("txid", "spender"))
+    # Every round shuffles the moves, so they get numbers for ids.
+    ids = numbered(moves.select("txid").unionByName(moves.select(F.col("spender").alias("txid"))).unionByName(mixes))
+    edges = checkpointed(moves.join(ids, "txid").select(F.col("number").alias("_from"), F.col("spender").alias("txid"))
+                         .join(ids, "txid").select(F.col("_from").alias("txid"), F.col("number").alias("spender")))
     chains = chain_starts(edges)
     joints = edges.join(chains.select(F.col("txid").alias("spender")), "spender", "left_anti").join(chains, "txid", "left")
     steps = checkpointed(joints.groupBy(F.coalesce("start", "txid").alias("txid"), "spender")
                          .agg((F.min(F.coalesce("spends", F.lit(0))) + 1).alias("spends")))
 
-    frontier = reached = checkpointed(mixes.select("txid", F.lit(0).cast("bigint").alias("hops")))
+    frontier = reached = checkpointed(mixes.join(ids, "txid").select(F.col("number").alias("txid"), F.lit(0).cast("bigint").alias("hops")))
     while not frontier.isEmpty():
         nearer = (steps.join(frontier, "txid").groupBy(F.col("spender").alias("txid")).agg(F.min(F.col("hops") + F.col("spends")).alias("hops"))
                   .join(reached.withColumnRenamed("hops", "_hops"), "txid", "left").filter(F.col("_hops").isNull() | (F.col("hops") < F.col("_hops"))))
         frontier = checkpointed(nearer.select("txid", "hops"))
         reached = checkpointed(reached.unionByName(frontier).groupBy("txid").agg(F.min("hops").alias("hops")))
     along = chains.join(reached.withColumnRenamed("txid", "start"), "start").select("txid", (F.col("hops") + F.col("spends")).alias("hops"))
-    reached = reached.unionByName(along)
-
-    resting = (created.join(spends, ["txid", "output_index"], "left_anti").groupBy("txid").agg(F.sum("value").alias("unspent_value")))
-    return reached.join(resting, "txid", "left").select("txid", "hops", F.coalesce("unspent_value", F.lit(0)).cast("bigint").alias("unspent_value"))
+    reached = reached.unionByName(along).withColumnRenamed("txid", "number").join(ids, "number").select("txid", "hops")
+
+    outpoint = ["txid", "output_index"]
+    named = ledger.tx_in.select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"))
+    # Dealt by outpoint first, which serves both the repeats and the join.
+    created = ledger.tx_out.select(*outpoint, "value").repartition(*outpoint).distinct()
+    resting = (created.join(named.filter(~is_coinbase(F.col("txid"), F.col("output_index"))), outpoint, "left_anti")
+               .groupBy("txid").agg(F.sum("value").alias("unspent_value")))
+    return reached.join(resting, "txid", "left").select(
+        unpacked(F.col("txid")).alias("txid"), "hops", F.coalesce("unspent_value", F.lit(0)).cast("bigint").alias("unspent_value"))
