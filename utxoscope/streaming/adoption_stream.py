@@ -10,7 +10,8 @@ order; ``blocks`` is read whole and anchors the grid. Each micro-batch:
    arrived (an input that came before the output it spends resolves now);
 3. finds the periods where those transactions are placed and recomputes the
    detector counts of exactly those periods, with the same feature plan as the
-   batch study, from the stored inputs and outputs that their transactions need;
+   batch study, from the stored inputs and outputs that their transactions need
+   (where every period has new transactions, those are all, and step 2 is left out);
 4. replaces those periods in the per-period count table.
 
 Transactions whose block is not known yet are noted, and counted when the
@@ -21,6 +22,8 @@ from the count table. After all rows have arrived the result equals the batch
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +33,7 @@ from utxoscope.operators import detectors as det
 from utxoscope.operators.placement import MAX_BROADCAST_BLOCKS, bounded_broadcast
 from utxoscope.operators.series import long_series
 from utxoscope.operators.study import study_counts
+from utxoscope.sources.compact import with_packed_txids
 from utxoscope.sources.ledger import SCHEMAS, Ledger, canonical_select
 from utxoscope.streaming.stores import due_rows, note_counted, overwrite_partitions, read_store, store_path, write_batch
 
@@ -66,6 +70,12 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
             for table, rows in arrived.items():
                 write_batch(rows, paths[table], batch_id)
             write_batch(arrived["txs"].join(side, "block_hash", "left_anti"), waiting_path, batch_id)
+            placed = arrived["txs"].join(side, "block_hash").select(grid.start(F.col("height")).alias("period")).distinct()
+            periods = {r[0] for r in placed.collect()}
+            if periods and periods == stored_periods():
+                # Every period has new transactions, so no search is needed for those that changed.
+                store_counts(Ledger(blocks, *(read_store(spark, paths[t], _schema(t)) for t in STREAMED)), periods)
+                return
             new_outpoints = arrived["tx_out"].select(F.col("txid").alias("prev_txid"),
                                                      F.col("output_index").alias("prev_index"))
             spenders = (read_store(spark, paths["tx_in"], _schema("tx_in"))
@@ -74,6 +84,15 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
         finally:
             batch.unpersist()
 
+    def stored_periods() -> set[int]:
+        """The periods that hold a transaction so far, at most all of the grid."""
+        placed = read_store(spark, paths["txs"], _schema("txs")).join(side, "block_hash")
+        return {r[0] for r in placed.select(grid.start(F.col("height"))).distinct().collect()}
+
+    def store_counts(view: Ledger, periods: Iterable[int]) -> None:
+        counts = study_counts(with_packed_txids(view), grid).withColumn("period", F.col("start_block"))
+        overwrite_partitions(counts.filter(F.col("period").isin(list(periods))), counts_path, "period")
+
     def recount(changed: DataFrame) -> None:
         """Renew the counts of every period in which a transaction of ``changed`` is placed."""
         txs, tx_in, tx_out = (read_store(spark, paths[t], _schema(t)) for t in STREAMED)
@@ -87,9 +106,7 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
         inputs = tx_in.join(ids, "txid", "left_semi")
         # Their own outputs and those that they spend.
         needed = ids.unionByName(inputs.select(F.col("prev_txid").alias("txid"))).distinct()
-        view = Ledger(blocks=blocks, txs=members, tx_in=inputs, tx_out=tx_out.join(needed, "txid", "left_semi"))
-        counts = study_counts(view, grid).withColumn("period", F.col("start_block"))
-        overwrite_partitions(counts.filter(F.col("period").isin(touched)), counts_path, "period")
+        store_counts(Ledger(blocks=blocks, txs=members, tx_in=inputs, tx_out=tx_out.join(needed, "txid", "left_semi")), touched)
 
     due = due_rows(spark, state_dir, _schema("txs"), side)
     if due:

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from utxoscope.sources.paths import path_exists
 
+#: Of stored rows: ids and scripts are hex digits, which this halves and Spark's usual choice hardly shortens.
+COMPRESSION = "zstd"
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     """Store a micro-batch's rows under its batch id, replacing an earlier attempt of the same batch."""
     (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy(*extra_partitions, "batch_id").parquet(path))
 
 
