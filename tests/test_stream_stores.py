@@ -6,7 +6,8 @@ import os
 
 from ledger_builder import LedgerBuilder
 from utxoscope.operators.study import adoption_study
-from utxoscope.streaming import adoption_stream
+from utxoscope.sources.ledger import SCHEMAS
+from utxoscope.streaming import adoption_stream, ingest_stream
 
 
 def test_adoption_stream_after_every_batch(spark, tmp_path, monkeypatch):
@@ -31,3 +32,22 @@ def test_adoption_stream_after_every_batch(spark, tmp_path, monkeypatch):
     found = adoption_stream.read_adoption_series(spark, ledger.blocks, state).collect()
     assert sorted(found) == sorted(adoption_study(ledger).collect()) and sum(r.heuristic_count for r in found) >= 9
     assert kinds == {"binary"} and all(f.endswith(".zstd.parquet") for _, _, files in os.walk(f"{state}/tx_in") for f in files if f.startswith("part-"))
+
+
+def test_ingest_stream_compares_packed_rows(spark, tmp_path, monkeypatch):
+    b = LedgerBuilder()
+    # Made up: scripts in either case and as text, and an output without an address.
+    b.transaction("t", [], [], [1, 2, 3, 4], addresses=["a", None, "c", "d"], scripts=["6a", "6A0b", "OP_RETURN x", ""])
+    rows, kinds, unseen = spark.createDataFrame(b.tx_out, ", ".join(f"{n} {t}" for n, t in SCHEMAS["tx_out"])), set(), ingest_stream.unseen
+
+    def watched(fresh, stored, keys):
+        kinds.update(fresh.dtypes + stored.dtypes)
+        return unseen(fresh, stored, keys)
+
+    monkeypatch.setattr(ingest_stream, "unseen", watched)
+    landing, state = str(tmp_path / "out"), str(tmp_path / "state")
+    for part in (rows.limit(2), rows):
+        part.write.mode("append").parquet(landing)
+        ingest_stream.start_ingest_stream(spark, "tx_out", landing, rows.schema.simpleString()[7:-1].replace(":", " "), state, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(map(str, ingest_stream.read_clean_table(spark, state, "tx_out").collect())) == sorted(map(str, rows.collect()))
+    assert kinds == {("row", "struct<txid:binary,output_index:bigint,value:bigint,address:binary,script_pubkey:binary>")}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from utxoscope.sources.compact import packed, unpacked
 from utxoscope.sources.ingest import LEDGER_TABLES, validate, with_empty_scripts
 from utxoscope.sources.ledger import SCHEMAS
 from utxoscope.sources.merge import unseen
@@ -34,8 +35,9 @@ def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schem
     """Start ingesting files of one table; ``raw_schema`` is the dump's schema (either spelling)."""
     if table not in LEDGER_TABLES:
         raise ValueError(f"unknown table {table!r}")
-    # Compared as one struct, a row without an address equals its stored copy.
-    row = F.struct(*[n for n, _ in SCHEMAS[table]]).alias("row")
+    # Compared as one struct, a row without an address equals its stored copy. Ids and scripts are packed for the shuffle.
+    row = F.struct(*[(packed(F.col(n)) if t == "string" else F.col(n)).alias(n) for n, t in SCHEMAS[table]]).alias("row")
+    columns = [(unpacked(F.col(f"row.{n}")) if t == "string" else F.col(f"row.{n}")).alias(n) for n, t in SCHEMAS[table]]
     clean_path = store_path(state_dir, f"clean/{table}")
     quarantine_path = store_path(state_dir, f"quarantine/{table}")
     tally_path = store_path(state_dir, f"tallies/{table}")
@@ -51,7 +53,7 @@ def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schem
             if path_exists(spark, clean_path):
                 stored = _read_clean(spark, state_dir, table).filter(F.col("batch_id") != batch_id)
                 fresh = unseen(fresh, stored.select(row), ["row"])
-            write_batch(fresh.select("row.*"), clean_path, batch_id)
+            write_batch(fresh.select(*columns), clean_path, batch_id)
         finally:
             checked.unpersist()
 
