@@ -5,7 +5,7 @@ from __future__ import annotations
 from ledger_builder import LedgerBuilder
 from utxoscope.operators.study import adoption_study
 from utxoscope.sources.ledger import SCHEMAS
-from utxoscope.sources.merge import merge_outputs, read_outputs
+from utxoscope.sources.merge import merge_outputs, read_outputs, unseen
 from utxoscope.streaming.adoption_stream import read_adoption_series, start_adoption_stream
 
 SCHEMA = ", ".join(f"{n} {t}" for n, t in SCHEMAS["tx_out"])
@@ -30,6 +30,22 @@ def test_merge_adds_only_new_outpoints_and_leaves_files_alone(spark, tmp_path):
     assert before.items() <= {f.name: f.stat().st_mtime_ns for f in path.glob("*.parquet")}.items()
 
 
+def test_only_a_small_batch_is_computed_twice_to_find_its_new_rows(spark, tmp_path):
+    # Rows without a key are never found in the table.
+    outputs(spark, range(6)).unionByName(spark.createDataFrame([(None, 0, 90, None, "6a")] * 2, SCHEMA)).write.parquet(str(tmp_path / "new"))
+    rows = spark.read.parquet(str(tmp_path / "new"))
+    stored, name = outputs(spark, range(4, 9)), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        for limit, times in (("10m", 2), ("-1", 1)):
+            spark.conf.set(name, limit)
+            found = unseen(rows, stored, ["txid", "output_index"])
+            assert sorted(r.value for r in found.collect()) == [0, 1, 2, 3, 90, 90]
+            assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == times
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_merge_goes_on_after_a_stop(spark, tmp_path):
     """A first merge that stopped leaves a folder without rows, a later one leaves some of its rows."""
     path = tmp_path / "tx_out"

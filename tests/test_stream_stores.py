@@ -8,6 +8,7 @@ from ledger_builder import LedgerBuilder
 from utxoscope.operators.study import adoption_study
 from utxoscope.sources.ledger import SCHEMAS
 from utxoscope.streaming import adoption_stream, ingest_stream
+from utxoscope.streaming.stores import write_batch
 
 
 def test_adoption_stream_after_every_batch(spark, tmp_path, monkeypatch):
@@ -51,3 +52,19 @@ def test_ingest_stream_compares_packed_rows(spark, tmp_path, monkeypatch):
         ingest_stream.start_ingest_stream(spark, "tx_out", landing, rows.schema.simpleString()[7:-1].replace(":", " "), state, str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted(map(str, ingest_stream.read_clean_table(spark, state, "tx_out").collect())) == sorted(map(str, rows.collect()))
     assert kinds == {("row", "struct<txid:binary,output_index:bigint,value:bigint,address:binary,script_pubkey:binary>")}
+
+
+def test_ingest_stream_counts_rows_without_reading_the_clean_table(spark, tmp_path):
+    schema = ", ".join(f"{n} {t}" for n, t in SCHEMAS["blocks"])
+    landing, state = str(tmp_path / "blocks"), str(tmp_path / "state")
+    good = [(f"{n:064x}", n, n) for n in range(5)]
+    # Made up: a first batch of bad rows only, an empty one, one with repeats, and one that was here before.
+    for rows in ([("no hash", 1, 1), (None, 1, 1)], [], [*good[:3], good[0], ("0" * 64, -1, 1)], good):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        ingest_stream.start_ingest_stream(spark, "blocks", landing, schema, state, str(tmp_path / "checkpoint")).awaitTermination()
+    counts = ingest_stream.ingest_stream_counts(spark, state)
+    assert [tuple(r) for r in counts.collect()] == [("blocks", 12, 5, 3)]
+    assert not [f for f in counts.inputFiles() if "/clean/" in f]
+    # A tally as it was stored before it held the rows kept.
+    write_batch(spark.createDataFrame([(5, 1)], "rows_read bigint, rows_rejected bigint"), f"{state}/tallies/blocks", 2)
+    assert [tuple(r) for r in ingest_stream.ingest_stream_counts(spark, state).collect()] == [("blocks", 12, 5, 3)]

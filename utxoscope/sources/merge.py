ledger_ingest_stream: compute a large batch once when looking for repeats

Symptom: From the second batch on, the ingest stream validated, packed and shuffled a batch's new rows twice, and each count query read the whole clean table.
Evidence: The plan joined the new rows twice, and Spark does not reuse a shuffle that starts from a cached table. On 0.11 GB it read 8.43 million rows, shuffled 371 MB and had 26 exchanges.
Fix: Only a batch small enough to broadcast first narrows the stored rows; a larger one is compared in a single join, in output merges too. Rows are counted while they are written, and older tallies still work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 1033 s, shuffle 4.08 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 6.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 264 -> 235 MB; at 6 GB of input CPU 4953 -> 4250 s, shuffle 24.49 -> 18.37 GB, spill 0.00 -> 0.00 GB, read 64.54 -> 41.65 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1062 -> 1026 s, shuffle 4.08 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 6.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 264 -> 235 MB.

@@ -16,13 +16,22 @@ from utxoscope.sources.paths import path_exists
 KEYS = ["txid", "output_index"]
 
 
+def would_broadcast(df: DataFrame) -> bool:
+    """Whether Spark, by its estimate of the size of ``df``, sends it whole to every task of a join."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The ``rows`` whose keys are not in ``stored``.
 
-    The stored keys are first cut down to those that occur in ``rows``; for a small batch that is a
-    broadcast join, so the stored table is scanned but not shuffled.
+    For a small batch, the stored keys are first cut down to those that occur in ``rows`` by a broadcast
+    join, so the stored table is scanned but not shuffled. For a large one that would only compute and
+    shuffle ``rows`` a second time.
     """
-    met = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    met, wanted = stored.select(*keys), rows.select(*keys)
+    if would_broadcast(wanted):
+        met = met.join(wanted, keys, "left_semi")
     return rows.join(met, keys, "left_anti")
 
 

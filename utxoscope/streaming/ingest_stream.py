@@ -1,17 +1,18 @@
 """Ingest parser dump files as they land: validate, quarantine, deduplicate, append.
 
 One stream per table. Each micro-batch validates its rows with the batch
-rules, stores the rejected rows with their reason and the batch's read and
-reject tallies under its batch id, and appends the passing rows that the clean
-table does not hold yet, in one partition of their own. A small batch is
-broadcast for that comparison, so the clean table is scanned but not shuffled.
+rules, stores the rejected rows with their reason under its batch id, and
+appends the passing rows that the clean table does not hold yet, in one
+partition of their own. A small batch is broadcast for that comparison, so the
+clean table is scanned but not shuffled. Rows read, kept and rejected are
+counted while these rows are written, and stored last.
 A replayed batch replaces its own partitions and excludes them from the
 duplicate check, so a restart never reads a file twice nor stores a row twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,8 @@ from utxoscope.sources.merge import unseen
 from utxoscope.sources.paths import path_exists
 from utxoscope.streaming.stores import store_path, write_batch
 
+TALLY = "rows_read bigint, rows_kept bigint, rows_rejected bigint"
+
 
 def _read_clean(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """The clean table, which has no files yet when every row so far was rejected."""
@@ -45,15 +48,17 @@ def start_ingest_stream(spark: SparkSession, table: str, landing: str, raw_schem
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = validate(with_empty_scripts(batch) if fmt == "csv" else batch, table).persist()
         try:
-            write_batch(checked.filter(F.col("reason") != ""), quarantine_path, batch_id)
-            write_batch(checked.agg(F.count(F.lit(1)).alias("rows_read"),
-                                    F.count_if(F.col("reason") != "").alias("rows_rejected")),
-                        tally_path, batch_id)
+            read, kept = Observation(), Observation()
+            counted = checked.observe(read, F.count(F.lit(1)).alias("rows_read"),
+                                      F.count_if(F.col("reason") != "").alias("rows_rejected"))
+            write_batch(counted.filter(F.col("reason") != ""), quarantine_path, batch_id)
             fresh = checked.filter(F.col("reason") == "").select(row).distinct()
             if path_exists(spark, clean_path):
                 stored = _read_clean(spark, state_dir, table).filter(F.col("batch_id") != batch_id)
                 fresh = unseen(fresh, stored.select(row), ["row"])
-            write_batch(fresh.select(*columns), clean_path, batch_id)
+            write_batch(fresh.select(*columns).observe(kept, F.count(F.lit(1)).alias("rows_kept")), clean_path, batch_id)
+            tally = [F.lit(n).cast("bigint").alias(c) for c, n in {**read.get, **kept.get}.items()]
+            write_batch(spark.range(0, 1, numPartitions=1).select(*tally), tally_path, batch_id)
         finally:
             checked.unpersist()
 
@@ -74,16 +79,15 @@ def ingest_stream_counts(spark: SparkSession, state_dir: str) -> DataFrame:
         clean = store_path(state_dir, f"clean/{table}")
         if not path_exists(spark, tallies):
             continue
-        parts = spark.read.parquet(tallies).select(
-            "rows_read", "rows_rejected", F.lit(0).cast("bigint").alias("rows_kept"))
-        if path_exists(spark, clean):
-            parts = parts.unionByName(_read_clean(spark, state_dir, table).select(
-                F.lit(0).cast("bigint").alias("rows_read"), F.lit(0).cast("bigint").alias("rows_rejected"),
-                F.lit(1).cast("bigint").alias("rows_kept")))
-        frames.append(parts.agg(
-            F.lit(table).alias("table_name"), F.sum("rows_read").cast("bigint").alias("rows_read"),
-            F.sum("rows_kept").cast("bigint").alias("rows_kept"),
-            F.sum("rows_rejected").cast("bigint").alias("rows_rejected")))
+        parts = spark.read.schema(f"{TALLY}, batch_id int").parquet(tallies)
+        # Batches stored by earlier versions have no tally of the rows kept; these are counted in the clean table.
+        untallied = [r[0] for r in parts.filter(F.col("rows_kept").isNull()).select("batch_id").collect()]
+        parts = parts.drop("batch_id")
+        if untallied and path_exists(spark, clean):
+            parts = parts.unionByName(_read_clean(spark, state_dir, table).filter(F.col("batch_id").isin(untallied))
+                                      .select(F.lit(1).cast("bigint").alias("rows_kept")), allowMissingColumns=True)
+        frames.append(parts.agg(F.lit(table).alias("table_name"), *[
+            F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_kept", "rows_rejected")]))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
