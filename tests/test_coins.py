@@ -57,3 +57,26 @@ def test_age_of_spent_coins(spark):
     found = {(r.start_block, r.is_coinjoin): (r.inputs, r.median_age, r.max_age) for r in spent_coin_age(ledger, grid_for(ledger)).collect()}
     # Ages 10, 100, 0 and -90; the mix spends coins of 1100 and three times 1090 blocks.
     assert found == {(430000, False): (4, 5.0, 100), (431008, True): (4, 1090.0, 1100)}
+
+
+def test_coin_age_moves_inputs_and_outputs_once(spark):
+    b = LedgerBuilder()
+    first, second = b.block(430000), b.block(430010)
+    old = b.standard("old", [first], 1, [5] * 3)
+    b.transaction("a", [second], [(old, 0), (old, 1), b.coinbase_spend()], [9])
+    # Made up: rows without ids, an id in upper case and one that is not hex digits; repeated outputs and placements.
+    b.tx_in += [(None, old, 2, ""), (old, None, 0, ""), ("odd id", old.upper(), 0, "")]
+    b.tx_out += [(None, 0, 1, None, ""), (old.upper(), 0, 1, None, ""), *b.tx_out[:2]]
+    b.txs += [(None, first, 0), (old.upper(), first, 0), ("odd id", second, 0), *b.txs[:2]]
+    ledger, name = b.ledger(spark), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")
+        ages = spent_coin_age(ledger, grid_for(ledger))
+        assert [tuple(r) for r in ages.collect()] == [(430000, False, 3, 10.0, 10)]
+        plan = ages._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(name, before)
+    # By outpoint: once the inputs and once the outputs, which the search for CoinJoins uses again.
+    moved = [line for line in plan.splitlines() if "hashpartitioning(prev_txid" in line]
+    assert len([m for m in moved if "ReusedExchange" not in m]) == 2 and len(moved) == 4

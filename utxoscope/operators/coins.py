spent_coin_age: resolve inputs once and shuffle short ids

Symptom: Coin ages shuffled almost six times the size of the ledger tables, more than the disk limit of four.
Evidence: Inputs and outputs were each shuffled by outpoint for the spends and again for the CoinJoin search, with ids as hex text: 663 MB for 0.11 GB of input.
Fix: Both now start from the same resolved inputs, so Spark reuses the two shuffles, and ids are packed to half their length.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 532 s, shuffle 7.74 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 475 -> 508 MB; at 6 GB of input CPU 2139 -> 1972 s, shuffle 48.72 -> 20.55 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.85 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 458 -> 487 MB; with hot keys, at 1 GB of input CPU 583 -> 497 s, shuffle 7.74 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.81 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 475 -> 508 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from utxoscope.operators import detectors as det
 from utxoscope.operators.features import transaction_features
 from utxoscope.operators.placement import tx_with_blocks
 from utxoscope.operators.series import period_counts
-from utxoscope.operators.spends import is_coinbase
+from utxoscope.operators.spends import is_coinbase, resolve_inputs
 from utxoscope.session import checkpointed
+from utxoscope.sources.compact import with_packed_txids
 from utxoscope.sources.ledger import Ledger
 
 #: Start of the envelope that holds an inscribed file in a revealed script.
@@ -27,9 +30,9 @@ def named_spends(ledger: Ledger) -> DataFrame:
             .select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"), F.col("txid").alias("spender")).distinct())
 
 
-def coinjoin_txids(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
-    """Distinct txids that look like CoinJoins in any period."""
-    return transaction_features(ledger, grid).filter(det.coinjoin()).select("txid").distinct()
+def coinjoin_txids(ledger: Ledger, grid: PeriodGrid, resolved: DataFrame | None = None) -> DataFrame:
+    """Distinct txids that look like CoinJoins in any period; ``resolved`` are the ledger's resolved inputs, if at hand."""
+    return transaction_features(ledger, grid, resolved=resolved).filter(det.coinjoin()).select("txid").distinct()
 
 
 def spent_coin_age(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
@@ -38,11 +41,14 @@ def spent_coin_age(ledger: Ledger, grid: PeriodGrid) -> DataFrame:
     The age is the difference between the lowest heights of the spending and the funding transaction;
     inputs where one of them is not placed, or whose output is unknown, are left out. The exact median
     keeps a count for each different age, of which there are no more than blocks.
+
+    Spends and CoinJoins both start from the resolved inputs, so that Spark shuffles inputs and outputs once for both.
     """
-    heights = tx_with_blocks(ledger).groupBy("txid").agg(F.min("height").alias("height"))
-    created = ledger.tx_out.select("txid", "output_index").distinct().join(heights.withColumnRenamed("height", "created"), "txid")
-    mixes = coinjoin_txids(ledger, grid).select(F.col("txid").alias("spender"), F.lit(True).alias("is_coinjoin"))
-    spends = (named_spends(ledger).join(created, ["txid", "output_index"])
+    short = with_packed_txids(ledger)
+    resolved = resolve_inputs(short.tx_in, short.tx_out, columns=("address",))
+    heights = tx_with_blocks(short, grid).groupBy("txid").agg(F.min("height").alias("height"))
+    mixes = coinjoin_txids(short, grid, resolved).select(F.col("txid").alias("spender"), F.lit(True).alias("is_coinjoin"))
+    spends = (named_spends(replace(short, tx_in=resolved)).join(heights.withColumnRenamed("height", "created"), "txid")
               .join(heights.withColumnRenamed("txid", "spender"), "spender").join(mixes, "spender", "left"))
     age = F.col("height") - F.col("created")
     return (spends.groupBy(grid.start(F.col("height")).cast("bigint").alias("start_block"),
