@@ -35,6 +35,26 @@ def test_adoption_stream_after_every_batch(spark, tmp_path, monkeypatch):
     assert kinds == {"binary"} and all(f.endswith(".zstd.parquet") for _, _, files in os.walk(f"{state}/tx_in") for f in files if f.startswith("part-"))
 
 
+def test_adoption_stream_reads_stored_transactions_once_a_batch(spark, tmp_path, monkeypatch):
+    b = LedgerBuilder()
+    blocks = [b.block(430000 + 1008 * k) for k in range(3)]
+    for k in range(12):
+        b.standard(f"mix-{k}", [blocks[k % 3]], 4, [10, 10, 10, 10 + k % 2])
+    ledger, reads, read = b.ledger(spark), [], adoption_stream.read_store
+    monkeypatch.setattr(adoption_stream, "read_store", lambda s, path, schema: reads.append(os.path.basename(path)) or read(s, path, schema))
+    landing, state = {t: str(tmp_path / t) for t in adoption_stream.STREAMED}, str(tmp_path / "state")
+    # Both batches have transactions in all three periods; the second is followed by one for a single period.
+    later = [spark.createDataFrame(rows, ledger.txs.schema) for rows in (b.txs[6:11], b.txs[11:])]
+    for arriving in ({"txs": spark.createDataFrame(b.txs[:6], ledger.txs.schema), "tx_in": ledger.tx_in, "tx_out": ledger.tx_out}, {"txs": later[0]}, {"txs": later[1]}):
+        for table, rows in arriving.items():
+            rows.write.mode("append").parquet(landing[table])
+        adoption_stream.start_adoption_stream(spark, landing, ledger.blocks, state, str(tmp_path / "checkpoint")).awaitTermination()
+        assert reads.count("txs") == 1
+        reads.clear()
+    found = adoption_stream.read_adoption_series(spark, ledger.blocks, state).collect()
+    assert sorted(found) == sorted(adoption_study(ledger).collect())
+
+
 def test_ingest_stream_compares_packed_rows(spark, tmp_path, monkeypatch):
     b = LedgerBuilder()
     # Made up: scripts in either case and as text, and an output without an address.

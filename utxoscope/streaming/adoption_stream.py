@@ -35,7 +35,8 @@ from utxoscope.operators.series import long_series
 from utxoscope.operators.study import study_counts
 from utxoscope.sources.compact import with_packed_txids
 from utxoscope.sources.ledger import SCHEMAS, Ledger, canonical_select
-from utxoscope.streaming.stores import due_rows, note_counted, overwrite_partitions, read_store, store_path, write_batch
+from utxoscope.streaming.stores import (due_rows, note_counted, overwrite_partitions, read_store, store_path, stored_partitions,
+                                        write_batch)
 
 STREAMED = ("txs", "tx_in", "tx_out")
 ALL_COLUMNS = list(dict.fromkeys(n for t in STREAMED for n, _ in SCHEMAS[t]))
@@ -72,8 +73,8 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
             write_batch(arrived["txs"].join(side, "block_hash", "left_anti"), waiting_path, batch_id)
             placed = arrived["txs"].join(side, "block_hash").select(grid.start(F.col("height")).alias("period")).distinct()
             periods = {r[0] for r in placed.collect()}
-            if periods and periods == stored_periods():
-                # Every period has new transactions, so no search is needed for those that changed.
+            if periods and {str(p) for p in periods} >= stored_partitions(spark, counts_path, "period"):
+                # Every period counted so far has new transactions, so no search is needed for those that changed.
                 store_counts(Ledger(blocks, *(read_store(spark, paths[t], _schema(t)) for t in STREAMED)), periods)
                 return
             new_outpoints = arrived["tx_out"].select(F.col("txid").alias("prev_txid"),
@@ -84,11 +85,6 @@ def start_adoption_stream(spark: SparkSession, landing: dict[str, str], blocks:
         finally:
             batch.unpersist()
 
-    def stored_periods() -> set[int]:
-        """The periods that hold a transaction so far, at most all of the grid."""
-        placed = read_store(spark, paths["txs"], _schema("txs")).join(side, "block_hash")
-        return {r[0] for r in placed.select(grid.start(F.col("height"))).distinct().collect()}
-
     def store_counts(view: Ledger, periods: Iterable[int]) -> None:
         counts = study_counts(with_packed_txids(view), grid).withColumn("period", F.col("start_block"))
         overwrite_partitions(counts.filter(F.col("period").isin(list(periods))), counts_path, "period")

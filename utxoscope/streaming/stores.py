@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxoscope.sources.paths import path_exists
+from utxoscope.sources.paths import folder_names, path_exists
 
 #: Of stored rows: ids and scripts are hex digits, which this halves and Spark's usual choice hardly shortens.
 COMPRESSION = "zstd"
@@ -32,6 +32,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
      .partitionBy(partition).parquet(path))
 
 
+def stored_partitions(spark: SparkSession, path: str, partition: str) -> set[str]:
+    """The values of ``partition`` that a stored table has, by the names of its folders; no rows are read."""
+    names = folder_names(spark, path) if path_exists(spark, path) else []
+    return {n.removeprefix(f"{partition}=") for n in names if n.startswith(f"{partition}=")}
+
+
 def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The stored rows without the batch partition column, or None when nothing is stored yet."""
     if not path_exists(spark, path):
